@@ -1,0 +1,71 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("stores", "store_sales", "store_sales_test", "store_transactions", "oil_prices",
+          "holiday_events", "sales_feed")
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def run_sql(base_dir: str, sql: str) -> pd.DataFrame:
+    return duck(base_dir).execute(sql).df()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        v = float(v)
+        if math.isnan(v):
+            return None
+        return v
+    if hasattr(v, "isoformat"):
+        return pd.Timestamp(v).isoformat()
+    return v
+
+
+def rows_of(pdf: pd.DataFrame, cols) -> list:
+    out = []
+    for rec in pdf[list(cols)].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x):
+    if isinstance(x, float):
+        return f"{x:+.6e}"
+    return str(x)
+
+
+def assert_same(spark_df, base_dir: str, sql: str, rel: float = 1e-6):
+    """Same columns, same row count and the same rows (floats compared relatively)."""
+    got = spark_df.toPandas()
+    want = run_sql(base_dir, sql)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), (len(got), len(want))
+    g, w = rows_of(got, got.columns), rows_of(want, got.columns)
+    for a, b in zip(g, w):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
+            else:
+                assert x == y, (a, b)
