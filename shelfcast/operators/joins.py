@@ -50,6 +50,20 @@ def join_transactions(sales: DataFrame, transactions: DataFrame) -> DataFrame:
                       ["date", "store_nbr"], "inner")
 
 
+def join_transactions_once(sales: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Remove copies from both sides and inner-join them on (date, store_nbr) with one shuffle.
+
+    Both sides are hash-partitioned on (date, store_nbr).  That partitioning
+    also satisfies the de-duplication on (date, store_nbr, id), so the fact
+    table crosses the network once for both steps.  A (date, store) key holds at
+    most one row per product family, so no key is hot.
+    """
+    left = sales.repartition("date", "store_nbr").dropDuplicates(["date", "store_nbr", "id"])
+    right = (transactions.select("date", "store_nbr", "transactions")
+             .repartition("date", "store_nbr").dropDuplicates(["date", "store_nbr"]))
+    return join_transactions(left, right)
+
+
 def join_holidays(sales: DataFrame, holidays: DataFrame, one_per_date: bool = False) -> DataFrame:
     """Left join on ``date`` alone, ignoring locale and whether the holiday moved.
 

@@ -17,7 +17,7 @@ from shelfcast.operators.joins import (
     join_holidays,
     join_oil_left,
     join_stores,
-    join_transactions,
+    join_transactions_once,
 )
 from shelfcast.session import write_table
 from shelfcast.sources.tables import Tables, load_tables
@@ -50,10 +50,7 @@ def sales_with_store_and_transactions(t: Tables, drop_zero_columns: bool = True)
     sales = t.store_sales
     if drop_zero_columns:
         sales = drop_all_zero_columns(sales, keep=("id", "store_nbr", "sales"))
-    sales = join_stores(sales, t.stores)
-    sales = sales.repartition("date", "store_nbr").dropDuplicates(["date", "store_nbr", "id"])
-    tx = unique_rows(t.store_transactions.repartition("date", "store_nbr"), ["date", "store_nbr"])
-    return join_transactions(sales, tx)
+    return join_transactions_once(join_stores(sales, t.stores), t.store_transactions)
 
 
 def enriched_frame(t: Tables, drop_zero_columns: bool = True) -> DataFrame:
