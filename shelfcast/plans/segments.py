@@ -1,8 +1,8 @@
 """Store segments and the High/Low performance classifier, on the store scorecard.
 
-The scorecard has one row per store.  It is computed once per job and cut
-from its lineage with ``checkpoint()`` (to the cluster's checkpoint folder),
-because k-means and logistic regression pass over it many times.
+The scorecard has one row per store.  It is computed once per job and written
+to the cluster's checkpoint folder, cutting its lineage, because k-means and
+logistic regression pass over it many times.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shelfcast.operators.classification import (
 from shelfcast.operators.clustering import kmeans_segments, silhouette
 from shelfcast.operators.features import split_random
 from shelfcast.plans.enriched import enriched_frame, scorecard_frame
-from shelfcast.session import checkpoint_root
+from shelfcast.session import materialize
 from shelfcast.sources.tables import Tables, load_tables
 
 # Settings of the original analysis: 10 k-means clusters from seed 0 on the
@@ -37,8 +37,7 @@ POSITIVE_CLASS = "Low"
 
 def scorecard_points(t: Tables) -> DataFrame:
     """The scorecard, materialised: it is small and is read many times by the models."""
-    checkpoint_root(t.spark)
-    return scorecard_frame(enriched_frame(t)).checkpoint()
+    return materialize(scorecard_frame(enriched_frame(t)), "scorecard_points")
 
 
 def segments_frame(card: DataFrame, stores: DataFrame, k_max: int = SEGMENT_CLUSTERS) -> DataFrame:
@@ -82,7 +81,7 @@ def classifier_rows(t: Tables) -> DataFrame:
     seg = segments_frame(card, t.stores).select("store_nbr", "cluster")
     rows = (card.join(seg, "store_nbr").join(random_split_frame(card), "store_nbr")
             .withColumn("__y", (F.col("performance") == POSITIVE_CLASS).cast("double")))
-    return rows.checkpoint()
+    return materialize(rows, "classifier_rows")
 
 
 def fit_performance_model(rows: DataFrame):

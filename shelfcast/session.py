@@ -52,6 +52,16 @@ def write_table(df: DataFrame, name: str, path: str | None = None,
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame over the files.
+
+    Used before iterative work (model fits, repeated searches): the plan runs
+    once, later passes read compact Parquet, and a lost executor re-reads files
+    instead of recomputing the lineage.
+    """
+    return write_table(df, name)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the side; larger sides join by shuffle.
 
