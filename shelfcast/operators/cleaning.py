@@ -17,10 +17,16 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
 def unique_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row of each group of copies.
 
-    The tables promise that rows equal in ``key`` are identical copies, so
-    de-duplicating on the key alone is exact and shuffles only the key.
+    The tables promise that rows equal in ``key`` are identical copies, so any
+    projection that contains the key has one distinct row per key value.  A
+    plain ``distinct`` is a hash aggregate with map-side partial aggregation,
+    whereas de-duplicating on the key would pick the other columns with a
+    sort-based ``first``.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise KeyError(f"the rows must keep their key columns {missing}")
+    return df.distinct()
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

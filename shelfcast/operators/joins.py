@@ -53,14 +53,18 @@ def join_transactions(sales: DataFrame, transactions: DataFrame) -> DataFrame:
 def join_transactions_once(sales: DataFrame, transactions: DataFrame) -> DataFrame:
     """Remove copies from both sides and inner-join them on (date, store_nbr) with one shuffle.
 
-    Both sides are hash-partitioned on (date, store_nbr).  That partitioning
-    also satisfies the de-duplication on (date, store_nbr, id), so the fact
-    table crosses the network once for both steps.  A (date, store) key holds at
-    most one row per product family, so no key is hot.
+    ``sales`` is any projection of the sales rows that keeps ``id`` (copies
+    share their id, so its distinct rows are one per id).  Both sides are
+    hash-partitioned on (date, store_nbr); that partitioning also satisfies
+    the de-duplication, so the fact table crosses the network once for both
+    steps.  A (date, store) key holds at most one row per product family, so no
+    key is hot.
     """
-    left = sales.repartition("date", "store_nbr").dropDuplicates(["date", "store_nbr", "id"])
+    if "id" not in sales.columns:
+        raise KeyError("sales rows must keep their id")
+    left = sales.repartition("date", "store_nbr").distinct()
     right = (transactions.select("date", "store_nbr", "transactions")
-             .repartition("date", "store_nbr").dropDuplicates(["date", "store_nbr"]))
+             .repartition("date", "store_nbr").distinct())
     return join_transactions(left, right)
 
 

@@ -40,7 +40,8 @@ def unique_transactions(t: Tables) -> DataFrame:
     return unique_rows(t.store_transactions, ["date", "store_nbr"])
 
 
-def sales_with_store_and_transactions(t: Tables, drop_zero_columns: bool = True) -> DataFrame:
+def sales_with_store_and_transactions(t: Tables, drop_zero_columns: bool = True,
+                                      sales_columns=None, store_columns=None) -> DataFrame:
     """Sales rows of known stores that have a transactions row, one row per sales row.
 
     The rows are hash-partitioned on (date, store_nbr) once: that partitioning
@@ -50,12 +51,22 @@ def sales_with_store_and_transactions(t: Tables, drop_zero_columns: bool = True)
     sales = t.store_sales
     if drop_zero_columns:
         sales = drop_all_zero_columns(sales, keep=("id", "store_nbr", "sales"))
-    return join_transactions_once(join_stores(sales, t.stores), t.store_transactions)
+    if sales_columns is not None:
+        sales = sales.select("id", "date", "store_nbr", *[c for c in sales_columns if c in sales.columns])
+    stores = join_stores(sales, t.stores, store_columns) if store_columns is not None else \
+        join_stores(sales, t.stores)
+    return join_transactions_once(stores, t.store_transactions)
 
 
-def enriched_frame(t: Tables, drop_zero_columns: bool = True) -> DataFrame:
-    """The wide table as a lazy DataFrame (see ``enriched_sales``)."""
-    base = sales_with_store_and_transactions(t, drop_zero_columns)
+def enriched_frame(t: Tables, drop_zero_columns: bool = True, sales_columns=None,
+                   store_columns=None) -> DataFrame:
+    """The wide table as a lazy DataFrame (see ``enriched_sales``).
+
+    ``sales_columns`` / ``store_columns`` narrow the sales and store columns
+    carried (id, date and store number always stay): copies are removed with
+    a ``distinct`` over the carried columns, so carrying fewer is cheaper.
+    """
+    base = sales_with_store_and_transactions(t, drop_zero_columns, sales_columns, store_columns)
     wide = join_oil_left(join_holidays(base, t.holiday_events), t.oil_prices)
     return wide.select(*[c for c in ENRICHED_COLUMNS if c in wide.columns])
 
@@ -87,9 +98,14 @@ def scorecard_frame(enriched: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_rows(t: Tables) -> DataFrame:
+    """The wide rows the scorecard reads: every holiday copy, only the columns it needs."""
+    return enriched_frame(t, sales_columns=("sales",), store_columns=("state",))
+
+
 def store_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which stores sell more than their state's average?  Writes and returns the scorecard."""
-    return write_table(scorecard_frame(enriched_frame(load_tables(spark, base_dir))), "store_scorecard")
+    return write_table(scorecard_frame(scorecard_rows(load_tables(spark, base_dir))), "store_scorecard")
 
 
 def scorecard_one_row_per_sale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,12 +114,13 @@ def scorecard_one_row_per_sale(spark: SparkSession, base_dir: str) -> DataFrame:
     The holiday and oil joins only repeat or widen rows, so they are left out.
     """
     t = load_tables(spark, base_dir)
-    return scorecard_frame(sales_with_store_and_transactions(t))
+    return scorecard_frame(sales_with_store_and_transactions(t, sales_columns=("sales",),
+                                                             store_columns=("state",)))
 
 
 def state_month_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store and month: mean transactions and sales over its wide rows, against the state's mean that month."""
-    e = enriched_frame(load_tables(spark, base_dir)).withColumn("month", month_start("date"))
+    e = scorecard_rows(load_tables(spark, base_dir)).withColumn("month", month_start("date"))
     means = store_means(e, by=("store_nbr", "state", "month"))
     card = attach_group_mean(means, "sales", ["state", "month"], "sales_state_avg")
     return card.select(
@@ -116,7 +133,7 @@ def store_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank each store within its state by scorecard mean sales (ties share a rank, NULL last)."""
     from pyspark.sql.window import Window
 
-    card = scorecard_frame(enriched_frame(load_tables(spark, base_dir)))
+    card = scorecard_frame(scorecard_rows(load_tables(spark, base_dir)))
     # One row per store: a state's window holds its stores only.
     w = Window.partitionBy("state").orderBy(F.col("sales").desc_nulls_last())
     return card.select(
@@ -129,7 +146,7 @@ def store_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_type_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of High-performing stores per store format and state."""
     t = load_tables(spark, base_dir)
-    card = scorecard_frame(enriched_frame(t))
+    card = scorecard_frame(scorecard_rows(t))
     typed = card.join(t.stores.select("store_nbr", F.col("type").alias("store_type")), "store_nbr")
     return typed.groupBy("store_type", "state").agg(
         F.count(F.lit(1)).alias("stores"),

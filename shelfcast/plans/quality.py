@@ -44,7 +44,7 @@ def store_sales_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     priced = broadcast_if_small(t.oil_prices.where(F.col("dcoilwtico").isNotNull())
                                 .select("date", F.lit(True).alias("__priced")).distinct())
     tx_keys = (t.store_transactions.select("date", "store_nbr").repartition("date", "store_nbr")
-               .dropDuplicates(["date", "store_nbr"]).withColumn("__has_tx", F.lit(True)))
+               .distinct().withColumn("__has_tx", F.lit(True)))
     rows = (t.store_sales.repartition("date", "store_nbr")
             .groupBy("date", "store_nbr", "id")
             .agg(F.count(F.lit(1)).alias("__n"), F.first("sales").alias("sales"),

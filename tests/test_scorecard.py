@@ -24,9 +24,21 @@ def test_scorecard_variants_match_sql(spark, sf_mid):
                 enriched.STORE_TYPE_PERFORMANCE_SQL)
 
 
-def test_scorecard_plan_shuffles_fact_table_once(spark, sf_mid):
-    plan = enriched.enriched_frame(enriched.load_tables(spark, sf_mid))
-    text = plan._jdf.queryExecution().executedPlan().toString()
+def _plan_text(df):
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_scorecard_plan_is_hash_based_and_pruned(spark, sf_mid):
+    t = enriched.load_tables(spark, sf_mid)
+    card = enriched.scorecard_frame(enriched.scorecard_rows(t))
+    text = _plan_text(card)
     assert "BroadcastHashJoin" in text
-    assert "PythonUDF" not in text
-    assert plan.where(F.col("store_nbr").isNull()).count() == 0
+    assert "SortAggregate" not in text and "PythonUDF" not in text
+    # The fact table scan reads only the columns the scorecard needs.
+    assert "ReadSchema: struct<id:bigint,date:date,store_nbr:bigint,sales:double>" in text
+    assert enriched.enriched_frame(t).where(F.col("store_nbr").isNull()).count() == 0
