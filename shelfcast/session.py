@@ -52,6 +52,16 @@ def write_table(df: DataFrame, name: str, path: str | None = None,
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def cpu_partitions(spark: SparkSession, per_core: int = 3) -> int:
+    """Partition count for CPU-heavy grouped pandas work: a few tasks per core of the cluster.
+
+    Inputs of such stages are small in bytes but expensive per row, so they are
+    repartitioned to an explicit count, which adaptive execution does not
+    coalesce into a handful of tasks.
+    """
+    return max(1, spark.sparkContext.defaultParallelism * per_core)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and return a DataFrame over the files.
 
