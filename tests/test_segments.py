@@ -93,3 +93,12 @@ def test_performance_logistic_is_optimal(spark, sf_mid):
     grad_w = x.T @ (p - y) + coef[:3]
     grad_b = (p - y).sum()
     assert np.abs(grad_w).max() < 1e-3 * max(1.0, np.abs(x).max()) and abs(grad_b) < 1e-3
+
+
+def test_split_random_matches_full_ranking(spark):
+    from pyspark.sql import functions as F
+    df = spark.range(0, 5000).withColumnRenamed("id", "k").repartition(7)
+    got = {r["k"]: r["split"] for r in split_random(df, ["k"], 0.7, 42, band=1e-2).collect()}
+    ranked = (df.withColumn("h", F.xxhash64(F.lit(42), F.col("k"))).orderBy("h", "k").collect())
+    want = {r["k"]: ("test" if i < 3500 else "train") for i, r in enumerate(ranked)}
+    assert got == want
