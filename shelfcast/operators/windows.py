@@ -49,7 +49,29 @@ def first_difference(series: DataFrame, keys: Sequence[str], value: str = "sales
             .drop("__prev", "__prev_date"))
 
 
-def rank_within(df: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
-    """Competition rank of ``value`` (largest first, NULLs last) within each group."""
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w))
+def rank_within(df: DataFrame, group: Sequence[str], value: str, out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Competition rank of ``value`` (largest first, NULLs last) within each group, without
+    sorting a whole group in one task.
+
+    Rows are range-partitioned by (group, value), so equal keys share a
+    partition and a large group spans many partitions.  Each row's rank is its
+    rank among the rows of its group in its own partition, plus the number of
+    rows of its group in the partitions before (a small table of counts per
+    partition and group).
+    """
+    group = list(group)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
+    order = F.col(value).desc_nulls_last()
+    parted = df.repartitionByRange(n, *[F.col(g) for g in group], order).withColumn(
+        "__pid", F.spark_partition_id())
+    # Each (partition, group) window holds at most one partition's rows.
+    local = Window.partitionBy("__pid", *group).orderBy(order)
+    ranked = parted.withColumn("__local", F.rank().over(local))
+    counts = parted.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per (partition, group): the running offset is computed on a small table.
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    out_df = ranked.join(offsets, ["__pid", *group])
+    return out_df.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__pid", "__local", "__offset")

@@ -19,6 +19,7 @@ from shelfcast.operators.joins import (
     join_stores,
     join_transactions_once,
 )
+from shelfcast.operators.windows import rank_within
 from shelfcast.session import write_table
 from shelfcast.sources.tables import Tables, load_tables
 
@@ -78,7 +79,7 @@ def enriched_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     day, repeated once per holiday of its date (holidays match on date alone,
     ignoring locale and whether they moved), with the oil price of the date
     (NULL on weekends and unpriced days).  Numeric sales columns that are 0 on
-    every row are dropped, as the original analysis did.
+    every row are dropped.
     """
     return write_table(enriched_frame(load_tables(spark, base_dir)), "enriched_sales")
 
@@ -130,17 +131,17 @@ def state_month_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rank each store within its state by scorecard mean sales (ties share a rank, NULL last)."""
-    from pyspark.sql.window import Window
+    """Rank each store within its state by scorecard mean sales (ties share a rank, NULL last).
 
+    The rank is computed over range partitions, so a state holding a third of
+    all stores is not sorted in one task; the store count per state is a small
+    aggregate joined back.
+    """
     card = scorecard_frame(scorecard_rows(load_tables(spark, base_dir)))
-    # One row per store: a state's window holds its stores only.
-    w = Window.partitionBy("state").orderBy(F.col("sales").desc_nulls_last())
-    return card.select(
-        "store_nbr", "state", "sales",
-        F.rank().over(w).cast("int").alias("rank_in_state"),
-        F.count(F.lit(1)).over(Window.partitionBy("state")).alias("stores_in_state"),
-    )
+    ranked = rank_within(card.select("store_nbr", "state", "sales"), ["state"], "sales", "rank_in_state")
+    sizes = card.groupBy("state").agg(F.count(F.lit(1)).alias("stores_in_state"))
+    return ranked.join(sizes, "state").select("store_nbr", "state", "sales", "rank_in_state",
+                                              "stores_in_state")
 
 
 def store_type_performance(spark: SparkSession, base_dir: str) -> DataFrame:

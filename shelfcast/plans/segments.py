@@ -24,7 +24,7 @@ from shelfcast.plans.enriched import enriched_frame, scorecard_frame
 from shelfcast.session import materialize
 from shelfcast.sources.tables import Tables, load_tables
 
-# Settings of the original analysis: 10 k-means clusters from seed 0 on the
+# Model settings: 10 k-means clusters from seed 0 on the
 # store means; 70% of stores held out for testing, seed 42; logistic C = 1.
 SEGMENT_CLUSTERS = 10
 SEGMENT_SEED = 0

@@ -1,5 +1,5 @@
 from shelfcast.plans import holidays, quality
-from tests.oracle import assert_same, run_sql
+from tests.sqlcheck import assert_same, run_sql
 
 
 def test_quality_report_matches_sql(spark, sf_mid):

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from shelfcast.plans import enriched
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 def test_enriched_sales_matches_sql(spark, sf_small):
@@ -42,3 +42,14 @@ def test_scorecard_plan_is_hash_based_and_pruned(spark, sf_mid):
     # The fact table scan reads only the columns the scorecard needs.
     assert "ReadSchema: struct<id:bigint,date:date,store_nbr:bigint,sales:double>" in text
     assert enriched.enriched_frame(t).where(F.col("store_nbr").isNull()).count() == 0
+
+
+def test_rank_within_spans_partitions(spark):
+    from shelfcast.operators.windows import rank_within
+    rows = [("big", float(v % 50)) for v in range(400)] + [("big", None), ("small", 1.0), ("small", 1.0)]
+    df = spark.createDataFrame([(i, s, v) for i, (s, v) in enumerate(rows)], "id long, state string, v double")
+    got = {r["id"]: r["r"] for r in rank_within(df, ["state"], "v", "r", partitions=7).collect()}
+    for i, (s, v) in enumerate(rows):
+        peers = [w for t, w in rows if t == s]
+        want = 1 + sum(1 for w in peers if w is not None and (v is None or w > v))
+        assert got[i] == want, (i, s, v)
