@@ -40,3 +40,24 @@ def test_store_holiday_days_matches_sql(spark, sf_mid):
 def test_family_holiday_lift_matches_sql(spark, sf_mid):
     assert_same(holidays.family_holiday_lift(spark, sf_mid), sf_mid, holidays.FAMILY_HOLIDAY_LIFT_SQL)
     assert len(run_sql(sf_mid, holidays.FAMILY_HOLIDAY_LIFT_SQL)) > 0
+
+
+def test_holiday_applicability_rules(spark):
+    import datetime as dt
+
+    from shelfcast.plans.holidays import applicable_holidays, store_scopes
+    d = dt.date(2016, 5, 2)
+    # Made-up stores and holidays for the test; names differ only by an accent.
+    stores = spark.createDataFrame(
+        [(1, "Quito", "Pichincha"), (2, "Quíto", "Pichincha"), (3, "Loja", "Loja")],
+        "store_nbr long, city string, state string")
+    holidays = spark.createDataFrame(
+        [(d, "Holiday", "National", "República", "n", False),
+         (d, "Holiday", "Regional", "Pichincha", "r", False),
+         (d, "Holiday", "Local", "Quito", "l", False),
+         (d, "Holiday", "National", "República", "moved", True)],
+        "date date, type string, locale string, locale_name string, description string, transferred boolean")
+    h = applicable_holidays(holidays)
+    got = sorted((r["store_nbr"], r["description"]) for r in
+                 store_scopes(stores).join(h, ["locale", "__scope"]).collect())
+    assert got == [(1, "l"), (1, "n"), (1, "r"), (2, "n"), (2, "r"), (3, "n")]
