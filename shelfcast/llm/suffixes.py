@@ -28,14 +28,13 @@ def refine(active: np.ndarray, rank: np.ndarray, following: np.ndarray) -> np.nd
     return active[shared]
 
 
-def suffix_ranks(keys: np.ndarray, width: int, limit: np.ndarray, depth: int | None = None) -> np.ndarray:
+def suffix_ranks(keys: np.ndarray, width: int, limit: np.ndarray) -> np.ndarray:
     """Rank of every suffix, its place in the suffix array.
 
     ``keys[i]`` stands for the first ``width`` symbols of suffix ``i`` (equal
     keys, equal symbols), and ``limit[i]`` is the end of the sequence that holds
     position ``i``.  Suffixes that share a prefix of at least ``width`` symbols
-    end up side by side.  With ``depth``, sorting stops once that many symbols
-    are compared, and suffixes equal so far share a rank.
+    end up side by side.  No two suffixes may be equal up to their limits.
     """
     n = len(keys)
     order = np.argsort(keys, kind="stable")
@@ -48,7 +47,7 @@ def suffix_ranks(keys: np.ndarray, width: int, limit: np.ndarray, depth: int | N
     shared[:-1] |= ~new[1:]
     active = order[shared]
     compared = width
-    while len(active) and (depth is None or compared < depth):
+    while len(active):
         after = active + compared
         inside = after < np.minimum(limit[active], n)
         following = np.where(inside, rank[np.minimum(after, n - 1)], -1)

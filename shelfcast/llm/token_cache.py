@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
 from shelfcast.llm.text_arrays import hash_spans
 
-MAX_PIECES = 500_000  # distinct pieces kept per worker, about 80 MB
+MAX_PIECES = 1_000_000  # distinct pieces kept per worker, about 180 MB
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -53,6 +54,12 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return start
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str, keeps_space: bool) -> TextTokenizer:
+    """The tokenizer of this worker process, which keeps its known pieces from task to task."""
+    return TextTokenizer(path, keeps_space)
+
+
 class TextTokenizer:
     """Encodes many texts at once with a tokenizer file of the ``tokenizers`` library.
 
