@@ -23,7 +23,7 @@ from shelfcast.llm.text_arrays import (
 
 WINDOW_WORDS = 13
 MAX_BENCHMARK_BYTES = 256_000_000  # the benchmark goes to every task
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 6_000_000
 
 SCHEMA = ("doc_id long, n_words long, n_hit long, item_ids array<string>, "
           "spans array<struct<start:long, end:long>>")

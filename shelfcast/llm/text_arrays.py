@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.session import ship_package
 
 CHUNK_BYTES = 2_000_000
+ROW_BYTES = 50  # counted for every text, so a chunk of CHUNK_BYTES has fewer than 65,536 texts
 
 # Lower-cases A-Z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -66,7 +67,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", text: st
         for k, t in zip(batch.column(key), batch.column(text).cast(pa.large_binary()), strict=True):
             keys.append(k.as_py())
             texts.append(t.as_py())
-            size += len(texts[-1] or b"") + 1
+            size += len(texts[-1] or b"") + ROW_BYTES
             if size >= max_bytes:
                 yield keys, texts
                 keys, texts, size = [], [], 0
