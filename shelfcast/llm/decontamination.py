@@ -9,12 +9,12 @@ window, so only those runs are indexed.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.phrase_index import PhraseIndex
@@ -26,7 +26,7 @@ MAX_BENCHMARK_BYTES = 256_000_000  # the benchmark goes to every task
 SHARD_BYTES = 6_000_000
 
 SCHEMA = ("doc_id long, n_words long, n_hit long, item_ids array<string>, "
-          "spans array<struct<start:long, end:long>>")
+          "spans array<struct<start:long, end:long>>, contaminated boolean")
 
 
 @dataclass
@@ -85,18 +85,17 @@ def find_phrases(words: Words, phrases: Phrases) -> Iterator[tuple[int, np.ndarr
         yield length, which, word[place]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """Per document: words, words inside benchmark windows, the items found, and the merged spans.
-
-    Spans are UTF-8 byte offsets into the text.  Null and empty texts have no
-    words and no hits; repeated rows are searched each; other columns are not
-    read.  Raises if the benchmark is larger than ``MAX_BENCHMARK_BYTES``.
-    """
+def read_phrases(benchmark: DataFrame, width: int = WINDOW_WORDS) -> Phrases:
+    """The benchmark's windows; raises if its texts have more than ``MAX_BENCHMARK_BYTES``."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; at most {MAX_BENCHMARK_BYTES} go to every task")
     rows = benchmark.select("item_id", F.encode("text", "UTF-8").alias("text")).toArrow()
-    phrases = benchmark_phrases(rows["text"].to_pylist(), rows["item_id"].to_pylist(), width)
+    return benchmark_phrases(rows["text"].to_pylist(), rows["item_id"].to_pylist(), width)
+
+
+def contamination_judge(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Searches batches of texts; see ``contamination``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_chunks(batches, max_bytes=SHARD_BYTES):
@@ -116,10 +115,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
                 pa.array(keys, pa.int64()), pa.array(words.counts, pa.int64()), pa.array(n_hit, pa.int64()),
                 pa.array([sorted(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
                 pa.array([spans.get(i, []) for i in range(len(texts))],
-                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["doc_id", "n_words", "n_hit", "item_ids", "spans"])
+                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                pa.array((n_hit > 0) & (20 * n_hit >= words.counts))],
+                names=["doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated"])
+
+    return search
 
-    return docs.select("doc_id", "text").mapInArrow(search, SCHEMA)
+
+def contamination(docs: DataFrame, phrases: Phrases) -> DataFrame:
+    """Per document: words, words inside benchmark windows, the items found, the merged spans, and the verdict.
+
+    A document is contaminated if at least a twentieth of its words lie inside
+    windows.  Spans are UTF-8 byte offsets into the text.  Null and empty texts
+    have no words and no hits; repeated rows are searched each; other columns
+    are not read.
+    """
+    return docs.select("doc_id", "text").mapInArrow(contamination_judge(phrases), SCHEMA)
 
 
 def _byte_spans(words: Words, hit: np.ndarray, texts: list) -> dict[int, list[dict]]:
@@ -141,14 +152,10 @@ def _byte_spans(words: Words, hit: np.ndarray, texts: list) -> dict[int, list[di
     return out
 
 
-def is_contaminated() -> Column:
-    """At least one benchmark window, and at least a twentieth of the words inside such windows."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-
-
 def contamination_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold benchmark passages, and how much of them."""
-    found = contamination(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    found = contamination(read_documents(spark, base_dir),
+                          read_phrases(spark.read.parquet(f"{base_dir}/benchmark.parquet")))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")

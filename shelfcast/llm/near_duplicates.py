@@ -259,6 +259,18 @@ def near_duplicates(docs: DataFrame, width: int) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns; rows without an id stay."""
+    groups = near_duplicates(docs, width).groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    groups = write_table(groups, "groups")
+    copies = broadcast_if_small(groups.where("component_id <> doc_id").select("doc_id"))
+    repeated = broadcast_if_small(groups.where("component_id = doc_id AND n > 1").select("doc_id"))
+    single = docs.join(copies, "doc_id", "left_anti")
+    return single.join(repeated, "doc_id", "left_anti").unionByName(
+        single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles; the first document of each group is kept."""
     return near_duplicates(read_documents(spark, base_dir), width=2).withColumn(

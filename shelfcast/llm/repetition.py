@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm.suffixes import suffix_ranks
 from shelfcast.llm.text_arrays import (
@@ -20,12 +19,12 @@ from shelfcast.llm.text_arrays import (
 
 MIN_WORDS = 20          # shorter documents are rejected
 MIN_REPEAT = 8          # words that must recur to count as a repeat
-MAX_COVERED = 0.30      # largest part of the words inside repeats
-MAX_LONGEST = 0.25      # longest repeat, as a part of the words
+MAX_COVERED = 30        # largest part of the words inside repeats, in percent
+MAX_LONGEST = 25        # longest repeat, in percent of the words
 SYMBOLS = b"#*$%&|<>"
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "longest_repeat long")
+          "longest_repeat long, base_failed boolean, kept boolean")
 
 
 def _common_prefix(hashes: np.ndarray, left: np.ndarray, right: np.ndarray, end: np.ndarray, known: int) -> np.ndarray:
@@ -88,7 +87,7 @@ def _per_document(flags: np.ndarray, texts: list) -> np.ndarray:
     return np.diff(upto[bounds])
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def judge_quality(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbols = np.zeros(256, dtype=bool)
     symbols[list(SYMBOLS)] = True
     character = np.ones(256, dtype=bool)  # bytes that start a character
@@ -97,14 +96,18 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for keys, texts in text_chunks(batches):
         words = split_words(texts, lower=False)
         repeated, longest = repeated_words(words)
+        n_words = words.counts
+        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_COVERED * n_words)
+        kept = ~failed & (100 * longest <= MAX_LONGEST * n_words)
         copies = []
         for text in texts:
             lines = [x for x in (text or b"").split(b"\n") if x and not x.isspace()]
             copies.append(len(lines) - len(set(lines)))
         yield pa.RecordBatch.from_arrays([
-            pa.array(keys, pa.int64()), pa.array(words.counts, pa.int64()),
+            pa.array(keys, pa.int64()), pa.array(n_words, pa.int64()),
             pa.array(_per_document(character[words.data], texts)), pa.array(_per_document(symbols[words.data], texts)),
-            pa.array(copies, pa.int64()), pa.array(repeated, pa.int64()), pa.array(longest, pa.int64())],
+            pa.array(copies, pa.int64()), pa.array(repeated, pa.int64()), pa.array(longest, pa.int64()),
+            pa.array(failed), pa.array(kept)],
             names=[c.split()[0] for c in SCHEMA.split(", ")])
 
 
@@ -114,10 +117,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and is rejected as too short.  Repeated
     rows are judged one by one.  Other columns of ``docs`` are not read.
     """
-    counts = docs.select("doc_id", "text").mapInArrow(_measure, SCHEMA)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_COVERED * F.col("n_words"))
-    return counts.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("longest_repeat") <= MAX_LONGEST * F.col("n_words")))
+    return docs.select("doc_id", "text").mapInArrow(judge_quality, SCHEMA)
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ grow with the partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import ship_package
@@ -75,6 +76,22 @@ def text_chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", text: st
         yield keys, texts
 
 
+def keep_rows(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              verdict: str, wanted: bool) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for which ``judge`` gives ``verdict == wanted``.
+
+    ``judge`` turns batches with doc_id and text into one result row per text, in order.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = pa.Table.from_batches(judge(iter([batch])))[verdict].combine_chunks()
+                yield batch.filter(found if wanted else pc.invert(found))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def split_words(texts: list, is_word: np.ndarray = NON_SPACE, lower: bool = True) -> Words:
     """Find the words of ``texts``; ``is_word`` marks the bytes that belong to words."""
     data = np.frombuffer(b"\n".join([b"", *(t or b"" for t in texts), b""]), dtype=np.uint8)

@@ -8,7 +8,7 @@ threshold per grade; it gives the chance of reaching each grade.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -157,12 +157,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> OrdinalModel | N
     return model
 
 
-def grade_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
-    """Most likely grade (0 clean to 3), expected grade and verdict for every document, from its whole text.
-
-    Null and empty texts are clean, as are all texts if there is no model.
-    Repeated rows are graded each; other columns are not read.
-    """
+def toxicity_judge(model: OrdinalModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Grades batches of texts; see ``grade_toxicity``."""
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_chunks(batches):
@@ -177,7 +173,16 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
                 [pa.array(keys, pa.int64()), pa.array(severity, pa.int32()), pa.array(reach.sum(axis=1)),
                  pa.array(reach[:, 0]), pa.array(reach[:, 0] >= 0.5)], names=[c.split()[0] for c in SCHEMA.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(grade, SCHEMA)
+    return grade
+
+
+def grade_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
+    """Most likely grade (0 clean to 3), expected grade and verdict for every document, from its whole text.
+
+    Null and empty texts are clean, as are all texts if there is no model.
+    Repeated rows are graded each; other columns are not read.
+    """
+    return docs.select("doc_id", "text").mapInArrow(toxicity_judge(model), SCHEMA)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
