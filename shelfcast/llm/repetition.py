@@ -62,11 +62,12 @@ def repeated_words(words: Words, min_repeat: int = MIN_REPEAT) -> tuple[np.ndarr
     recurs[order[1:][same]] = recurs[order[:-1][same]] = True
     if not recurs.any():
         return none, none
-    keys = windows.copy()
-    alone = np.ones(len(windows), dtype=bool)
+    keys = np.zeros(len(hashes), dtype=np.uint64)
+    keys[:len(windows)] = windows
+    alone = np.ones(len(hashes), dtype=bool)
     alone[place[recurs]] = False
     keys[alone] = np.arange(alone.sum(), dtype=np.uint64)  # singles: any distinct keys
-    rank = suffix_ranks(keys, min_repeat, end[:len(windows)])
+    rank = suffix_ranks(keys, min_repeat, end)
     found = place[recurs]
     found = found[np.argsort(rank[found])]
     left, right = found[:-1], found[1:]
