@@ -27,7 +27,7 @@ PERCENT = 80          # texts with at least this Jaccard similarity are linked
 BANDS, ROWS = 40, 6   # a pair at 80 % misses all bands with probability 5e-6
 # Of 240 coordinates a pair at 80 % shares 192 on average, with a deviation of 6.2; fewer than 155 rules it out.
 LEAST_SHARED = 155
-BLOCK = 500          # texts of a bucket compared with each other in one step
+BLOCK = 2000          # texts of a bucket compared with each other in one step
 
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 _SHINGLE_BITS = np.uint64(16)  # a chunk has fewer than 2**16 texts; shingles keep 48 bits
