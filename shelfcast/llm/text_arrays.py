@@ -123,22 +123,26 @@ def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _MIX)
 
 
-_POWERS: list[np.ndarray] = []
+def _make_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    base = 0xD6E8FEB86659FD93
+    made = []
+    for b in (base, pow(base, -1, 1 << 64)):
+        p = np.full(n, b, dtype=np.uint64)
+        p[0] = 1
+        made.append(np.cumprod(p, dtype=np.uint64))
+    return made[0], made[1]
+
+
+_chunk_powers = lru_cache(maxsize=1)(_make_powers)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        base = 0xD6E8FEB86659FD93
-        inverse = pow(base, -1, 1 << 64)
-        size = max(n, CHUNK_BYTES + CHUNK_BYTES // 4)
-        made = []
-        for b in (base, inverse):
-            p = np.full(size, b, dtype=np.uint64)
-            p[0] = 1
-            made.append(np.cumprod(p, dtype=np.uint64))
-        _POWERS[:] = made
-    return _POWERS[0], _POWERS[1]
+    """Powers of an odd base and of its inverse modulo 2**64, at least ``n`` of each.
+
+    Those for an ordinary chunk stay in memory; longer rows, for a very long text, do not.
+    """
+    usual = CHUNK_BYTES + CHUNK_BYTES // 4
+    return _chunk_powers(usual) if n <= usual else _make_powers(n)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

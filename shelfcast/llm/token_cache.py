@@ -16,7 +16,7 @@ import numpy as np
 
 from shelfcast.llm.text_arrays import hash_spans
 
-MAX_PIECES = 1_000_000  # distinct pieces kept per worker, about 180 MB
+MAX_PIECES = 400_000  # distinct pieces kept per worker, about 70 MB
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
