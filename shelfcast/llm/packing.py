@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text_arrays import read_documents, text_chunks
-from shelfcast.llm.token_cache import worker_tokenizer
+from shelfcast.llm.token_cache import TOKENIZED_BYTES, worker_tokenizer
 from shelfcast.session import write_table
 
 SEQUENCE_TOKENS = 4096
@@ -80,7 +80,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         tokenizer = worker_tokenizer(tokenizer_path, keeps_space=False)
         part = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
-        for keys, texts in text_chunks(batches):
+        for keys, texts in text_chunks(batches, max_bytes=TOKENIZED_BYTES):
             ids, offsets = tokenizer.encode(texts, end_id)
             rows = []
             for key, begin, end in zip(keys, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import ship_package
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 ROW_BYTES = 50  # counted for every text, so a chunk of CHUNK_BYTES has fewer than 65,536 texts
 
 # Lower-cases A-Z and leaves every other byte.
@@ -74,6 +74,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", text: st
                 keys, texts, size = [], [], 0
     if keys:
         yield keys, texts
+    pa.default_memory_pool().release_unused()  # workers stay for later tasks; their freed memory need not
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

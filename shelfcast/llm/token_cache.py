@@ -16,6 +16,7 @@ import numpy as np
 
 from shelfcast.llm.text_arrays import hash_spans
 
+TOKENIZED_BYTES = 2_000_000  # text encoded at once; repeated words are encoded once in it
 MAX_PIECES = 400_000  # distinct pieces kept per worker, about 70 MB
 
 _LETTER = np.zeros(256, dtype=bool)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.range_coding import SymbolTable, scale_frequencies
 from shelfcast.llm.text_arrays import read_documents, text_chunks
-from shelfcast.llm.token_cache import worker_tokenizer
+from shelfcast.llm.token_cache import TOKENIZED_BYTES, worker_tokenizer
 from shelfcast.session import checkpoint_root, new_output_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -58,7 +58,7 @@ def unpack_block(block: bytes, table: SymbolTable, checkpoint: int = 0) -> tuple
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(tokenizer_path, keeps_space=True)
-        for keys, texts in text_chunks(batches):
+        for keys, texts in text_chunks(batches, max_bytes=TOKENIZED_BYTES):
             ids, offsets = tokenizer.encode(texts, end_id)
             data = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
             wide = data.itemsize
