@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfcast.functions.scalar import format_percent
+from shelfcast.session import write_table
 
 
 def pareto_table(totals: DataFrame, key: str, value: str = "sales") -> DataFrame:
@@ -63,8 +64,9 @@ def rank_within(df: DataFrame, group: Sequence[str], value: str, out: str = "ran
     group = list(group)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
     order = F.col(value).desc_nulls_last()
-    parted = df.repartitionByRange(n, *[F.col(g) for g in group], order).withColumn(
-        "__pid", F.spark_partition_id())
+    # Written once: range boundaries are sampled, so a second evaluation could place rows differently.
+    parted = write_table(df.repartitionByRange(n, *[F.col(g) for g in group], order).withColumn(
+        "__pid", F.spark_partition_id()), "range_parts")
     # Each (partition, group) window holds at most one partition's rows.
     local = Window.partitionBy("__pid", *group).orderBy(order)
     ranked = parted.withColumn("__local", F.rank().over(local))

@@ -20,7 +20,7 @@ from shelfcast.operators.classification import (
 )
 from shelfcast.operators.clustering import kmeans_segments, silhouette
 from shelfcast.operators.features import split_random
-from shelfcast.plans.enriched import enriched_frame, scorecard_frame
+from shelfcast.plans.enriched import scorecard_frame, scorecard_rows
 from shelfcast.session import materialize
 from shelfcast.sources.tables import Tables, load_tables
 
@@ -37,7 +37,7 @@ POSITIVE_CLASS = "Low"
 
 def scorecard_points(t: Tables) -> DataFrame:
     """The scorecard, materialised: it is small and is read many times by the models."""
-    return materialize(scorecard_frame(enriched_frame(t)), "scorecard_points")
+    return materialize(scorecard_frame(scorecard_rows(t)), "scorecard_points")
 
 
 def segments_frame(card: DataFrame, stores: DataFrame, k_max: int = SEGMENT_CLUSTERS) -> DataFrame:
