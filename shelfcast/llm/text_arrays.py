@@ -8,6 +8,7 @@ grow with the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -58,9 +59,18 @@ class Words:
         return np.diff(self.first)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers stay for later tasks, their buffers need not."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", text: str = "text",
                 max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[list, list]]:
     """(keys, UTF-8 texts) of consecutive rows, about ``max_bytes`` at a time; null texts stay None."""
+    return_memory()  # what the task before has left
     keys: list = []
     texts: list = []
     size = 0
@@ -74,7 +84,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], key: str = "doc_id", text: st
                 keys, texts, size = [], [], 0
     if keys:
         yield keys, texts
-    pa.default_memory_pool().release_unused()  # workers stay for later tasks; their freed memory need not
+    return_memory()
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
