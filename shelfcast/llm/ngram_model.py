@@ -1,14 +1,17 @@
-"""Interpolated modified Kneser-Ney bigram model over a whole corpus.
-
-Tasks count the words and word pairs of their texts; the counts are merged by
-ranges of word hashes and saved as sorted hash arrays.  Scoring tasks map these
-arrays into memory and look up only what their texts need, so no worker holds
-the model.  A text is followed by one end token and preceded by a start context.
+"""Interpolated modified Kneser-Ney trigram model over a whole corpus.
+
+Tasks count the word triples of their texts.  The counts are merged by ranges of
+the hash of the whole n-gram, so n-grams that share a frequent word are spread
+over all ranges; each range then sends what its n-grams say about their first and
+last words to the ranges of the next shorter n-grams.  All lengths are saved as
+sorted hash arrays.  Scoring tasks map these arrays into memory and look up only
+what their texts need, so no worker holds the model.  A text is followed by one
+end token and preceded by a start context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,19 +21,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.shared_arrays import map_array, save_array
 from shelfcast.llm.text_arrays import combine, read_documents, split_words, text_chunks, word_hashes
-from shelfcast.session import new_output_path, write_table
+from shelfcast.session import new_output_path
 
+ORDER = 3
 END, START = np.uint64(1), np.uint64(2)     # stand for hashes of words
 WORD_BITS = 48                              # words are known by this many bits of their hash
-PAIR_SHIFT = np.uint64(24)                  # a pair's key starts with this many bits of its first word
+PLACE = np.uint64((1 << 48) - 1)            # an n-gram is known by its range and these bits of its hash
 BLOCK_TOKENS = 3_000_000                    # tokens counted together
-BYTES_PER_RANGE = 16_000_000                # text for each hash range
-WORD = np.dtype([("word", "<u8"), ("count", "<u8"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+SCORE_TOKENS = 500_000                      # tokens looked up together
+BYTES_PER_RANGE = 8_000_000                 # text for each hash range
+
+# What is known of an n-gram: its count (of the longest n-grams) or the number of words seen before it (of
+# shorter ones); the sum of the counts of its continuations, and how many of these are 1, 2 and more; its
+# occurrences.  The longest n-grams have their count alone.
+COUNT, TOTAL, ONCE, MORE, SEEN = 0, 1, 2, 4, 5
+N_STATS = 6
 
-COUNTS = "range int, pairs boolean, first binary, second binary, n binary"
-MERGED = ("range int, words binary, n1 long, n2 long, n3 long, n4 long, "
-          "followers array<struct<range:int, word:binary, n:binary>>")
-TOTALS = "tokens long, vocabulary long, histories long, n1 long, n2 long, n3 long, n4 long, more long"
+PIECES = "range int, words binary, grams binary, stats binary"
+PIECE_SCHEMA = pa.schema([("range", pa.int32()), *((c, pa.binary()) for c in ("words", "grams", "stats"))])
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -48,129 +56,182 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def token_pairs(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word before, word, text number) of every token, end tokens included."""
+def token_grams(texts: list) -> tuple[np.ndarray, np.ndarray]:
+    """(the words up to every token, one column each; its text number), end tokens included."""
     words = split_words(texts)
     n = len(words.starts) + len(texts)
     doc = np.repeat(np.arange(len(texts)), words.counts + 1)
-    current = np.full(n, END)
-    current[np.arange(len(words.starts)) + words.doc] = np.maximum(word_hashes(words) >> np.uint64(64 - WORD_BITS), 3)
-    previous = np.empty(n, dtype=np.uint64)
-    previous[1:] = current[:-1]
-    previous[words.first[:-1] + np.arange(len(texts))] = START
-    return previous, current, doc
+    grams = np.full((ORDER, n), END)
+    grams[-1, np.arange(len(words.starts)) + words.doc] = np.maximum(word_hashes(words) >> np.uint64(64 - WORD_BITS), 3)
+    first = words.first[:-1] + np.arange(len(texts))
+    for k in range(ORDER - 1, 0, -1):
+        grams[k - 1, 1:] = grams[k, :-1]
+        grams[k - 1, first] = START
+    return grams, doc
 
 
-def pair_keys(previous: np.ndarray, current: np.ndarray) -> np.ndarray:
-    high = previous >> np.uint64(WORD_BITS - 24) << np.uint64(40)
-    return high | combine(previous, current) >> PAIR_SHIFT
+def token_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """(keys, n-grams, text numbers) of consecutive texts with at least ``size`` tokens together, but for the last."""
+    keys, parts, held = [], [], 0
+    for more, texts in text_chunks(batches):
+        grams, doc = token_grams(texts)
+        parts.append((grams, doc + len(keys)))
+        keys += more
+        held += len(doc)
+        if held >= size:
+            yield keys, np.concatenate([g for g, _ in parts], axis=1), np.concatenate([d for _, d in parts])
+            keys, parts, held = [], [], 0
+    if parts:
+        yield keys, np.concatenate([g for g, _ in parts], axis=1), np.concatenate([d for _, d in parts])
 
 
-def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct ``keys``, sorted, with the sums of each array of ``values``."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
-    return keys[begin], *((np.add.reduceat(v[order], begin) if len(keys) else v) for v in values)
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    out = np.zeros(grams.shape[1], dtype=np.uint64)
+    for words in grams:
+        out = combine(out, words)
+    return out
 
 
-def _range_of(words: np.ndarray, ranges: int) -> np.ndarray:
-    return (words * np.uint64(ranges) >> np.uint64(WORD_BITS)).astype(np.int64)  # fewer than 2**16 ranges
+def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return (hashes >> np.uint64(48)) * np.uint64(ranges) >> np.uint64(16)  # fewer than 2**16 ranges
 
 
 def _slices(range_numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
     used, begin = np.unique(range_numbers, return_index=True)
-    for number, first, last in zip(used.tolist(), begin.tolist(), [*begin[1:].tolist(), len(range_numbers)], strict=True):
+    ends = np.append(begin, len(range_numbers))[1:]
+    for number, first, last in zip(used.tolist(), begin.tolist(), ends.tolist(), strict=True):
         yield number, slice(first, last)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts ``hashes``, and where in it each distinct one begins."""
+    order = np.argsort(hashes)
+    found = hashes[order]
+    return order, np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else order
+
+
+def _pieces(grams: np.ndarray, stats: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Sum the statistics of equal n-grams and cut them by range; words are numbered within each piece."""
+    hashes = gram_hashes(grams)
+    order, begin = _distinct(hashes)
+    stats = np.add.reduceat(stats[:, order], begin, axis=1) if len(begin) else stats
+    at = order[begin]
+    number = range_of(hashes[at], ranges)
+    # Neighbours share their first words, which makes the pieces small.
+    near = grams[0, at] >> np.uint64(24) << np.uint64(24) | grams[min(1, len(grams) - 1), at] >> np.uint64(24)
+    order = np.argsort(number << np.uint64(48) | near)
+    at, number = at[order], number[order]
+    for r, part in _slices(number):
+        words, numbers = np.unique(grams[:, at[part]], return_inverse=True)
+        yield pa.RecordBatch.from_pydict({
+            "range": [r], "words": [_pack(words)], "grams": [_pack(numbers.ravel().astype("<u4"))],
+            "stats": [_pack(stats[:, order[part]].ravel().astype("<i8"))]}, schema=PIECE_SCHEMA)
+
+
 def count_tokens(docs: DataFrame, ranges: int) -> DataFrame:
-    """Word counts and pair counts of blocks of text, cut by hash range."""
+    """Counts of the longest n-grams in blocks of text, cut by hash range."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(parts: list) -> Iterator[pa.RecordBatch]:
-            previous, current = (np.concatenate(x) for x in zip(*parts, strict=True))
-            _, at, n = np.unique(pair_keys(previous, current), return_index=True, return_counts=True)
-            words, n_words = np.unique(current, return_counts=True)
-            order = np.argsort(previous[at], kind="stable")
-            at, n = at[order], n[order]
-            for pairs, first, second, amount in ((True, previous[at], current[at], n), (False, words, words[:0], n_words)):
-                for number, part in _slices(_range_of(first, ranges)):
-                    yield pa.RecordBatch.from_pydict({
-                        "range": pa.array([number], pa.int32()), "pairs": [pairs], "first": [_pack(first[part])],
-                        "second": [_pack(second[part])], "n": [_pack(amount[part].astype("<u4"))]})
-
-        parts, size = [], 0
-        for _keys, texts in text_chunks(batches):
-            parts.append(token_pairs(texts)[:2])
-            size += len(parts[-1][0])
-            if size >= BLOCK_TOKENS:
-                yield from rows(parts)
-                parts, size = [], 0
-        if parts:
-            yield from rows(parts)
-
-    return docs.select("doc_id", "text").mapInArrow(count, COUNTS)
-
-
-def merge_counts(counts: DataFrame, folder: str, ranges: int) -> DataFrame:
-    """Merge each hash range's counts and save its pairs; returns word statistics still to be completed."""
+        for _keys, grams, _doc in token_blocks(batches, BLOCK_TOKENS):
+            yield from _pieces(grams, np.ones((1, grams.shape[1]), dtype=np.uint32), ranges)
+
+    return docs.select("doc_id", "text").mapInArrow(count, PIECES)
+
+
+def _merge(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, words, summed statistics) of the distinct n-grams of a range, by place."""
+    grams, stats = [], []
+    for row in table.to_pylist():
+        words = _unpack(row["words"], "<u8")
+        grams.append(words[_unpack(row["grams"], "<u4")].reshape(length, -1))
+        stats.append(_unpack(row["stats"], "<i8").reshape(-1, grams[-1].shape[1]))
+    grams, stats = np.concatenate(grams, axis=1), np.concatenate(stats, axis=1)
+    places = gram_hashes(grams) & PLACE
+    order, begin = _distinct(places)
+    return places[order[begin]], grams[:, order[begin]], np.add.reduceat(stats[:, order], begin, axis=1)
+
+
+def save_grams(folder: str, name: str, places: np.ndarray, stats: np.ndarray) -> None:
+    """Places in six bytes, statistics in one; those from 255 on stand in a list of their own."""
+    save_array(folder, f"high-{name}", (places >> np.uint64(16)).astype("<u4"))
+    save_array(folder, f"low-{name}", (places & np.uint64(0xFFFF)).astype("<u2"))
+    flat = stats.ravel()
+    save_array(folder, f"small-{name}", np.minimum(flat, 255).astype(np.uint8))
+    large = np.flatnonzero(flat >= 255)
+    save_array(folder, f"large-{name}", np.concatenate([large, flat[large]]).astype("<i8"))
+
+
+def find_grams(folder: str, name: str, places: np.ndarray, rows: list[int]) -> np.ndarray:
+    """The wanted ``rows`` of the statistics saved for ``places``; unknown places have zeros."""
+    out = np.zeros((len(rows), len(places)), dtype=np.int64)
+    high, low = map_array(folder, f"high-{name}", "<u4"), map_array(folder, f"low-{name}", "<u2")
+    want_high, want_low = (places >> np.uint64(16)).astype("<u4"), (places & np.uint64(0xFFFF)).astype("<u2")
+    at = np.searchsorted(high, want_high)
+    found = np.zeros(len(places), dtype=bool)
+    left = np.arange(len(places))
+    while len(left):  # places with equal high bytes are neighbours
+        left = left[at[left] < len(high)]
+        left = left[high[at[left]] == want_high[left]]
+        hit = low[at[left]] == want_low[left]
+        found[left[hit]] = True
+        left = left[~hit]
+        at[left] += 1
+    if found.any():
+        small = map_array(folder, f"small-{name}", np.uint8)
+        large, value = map_array(folder, f"large-{name}", "<i8").reshape(2, -1)
+        for i, row in enumerate(rows):
+            flat = row * len(high) + at[found]
+            values = small[flat].astype(np.int64)
+            is_large = values == 255
+            values[is_large] = value[np.searchsorted(large, flat[is_large])]
+            out[i, found] = values
+    return out
+
+
+def merge_grams(length: int, folder: str, ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Saves the n-grams of a range and returns what they add to those one word shorter."""
 
     def merge(table: pa.Table) -> pa.Table:
-        number = table["range"][0].as_py()
-        rows = table.to_pylist()
-        part = {kind: [np.concatenate([np.zeros(0, dtype=t), *(_unpack(r[c], t) for r in rows if r["pairs"] == kind)])
-                       for c, t in (("first", "<u8"), ("second", "<u8"), ("n", "<u4"))] for kind in (True, False)}
-        first, second, n = part[True]
-        keys = pair_keys(first, second)
-        order = np.argsort(keys, kind="stable")
-        begin = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else np.zeros(0, dtype=np.int64)
-        first, second = first[order[begin]], second[order[begin]]
-        n = np.add.reduceat(n[order].astype(np.int64), begin) if len(keys) else n.astype(np.int64)
-        save_array(folder, f"pair-keys-{number}", keys[order[begin]])
-        save_array(folder, f"pair-counts-{number}", n.astype("<u4"))
-        contexts, total, once, twice, more = _sum_by(first, n, *(x.astype(np.int64) for x in (n == 1, n == 2, n > 2)))
-        words, count = _sum_by(part[False][0], part[False][2].astype(np.int64))
-        known = np.union1d(contexts, words)
-        out = np.zeros(len(known), dtype=WORD)
-        out["word"] = known
-        at = np.searchsorted(known, contexts)
-        out["count"][at] = total  # a word is followed as often as it occurs; only the start has no other count
-        out["once"][at], out["twice"][at], out["more"][at] = once, twice, more
-        out["count"][np.searchsorted(known, words)] = count
-        followers, before = _sum_by(second, np.ones(len(second), dtype=np.int64))
-        sent = [{"range": r, "word": _pack(followers[s]), "n": _pack(before[s].astype("<u4"))}
-                for r, s in _slices(_range_of(followers, ranges))]
-        return pa.Table.from_pydict(
-            {"range": [number], "words": [out.tobytes()], **{f"n{k}": [int((n == k).sum())] for k in (1, 2, 3, 4)},
-             "followers": [sent]}, schema=pa.schema([
-                 ("range", pa.int32()), ("words", pa.binary()), *((f"n{k}", pa.int64()) for k in (1, 2, 3, 4)),
-                 ("followers", pa.list_(pa.struct([("range", pa.int32()), ("word", pa.binary()), ("n", pa.binary())])))]))
-
-    return counts.groupBy("range").applyInArrow(merge, MERGED)
-
-
-def complete_words(merged: DataFrame, folder: str) -> DataFrame:
-    """Add to every word in how many contexts it occurs, save the word arrays, and return their totals."""
-
-    def complete(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        words = np.concatenate([np.frombuffer(r["words"] or b"", dtype=WORD) for r in rows]).copy()
-        sent = [(_unpack(r["word"], "<u8"), _unpack(r["n"], "<u4")) for r in rows if r["word"] is not None]
-        if sent:
-            followers, before = _sum_by(np.concatenate([w for w, _ in sent]), np.concatenate([n for _, n in sent]).astype(np.int64))
-            words["before"][np.searchsorted(words["word"], followers)] = before
-        save_array(folder, f"words-{rows[0]['range']}", words)
-        real = words[words["word"] != START]
-        before = real["before"]
-        return pa.Table.from_pydict({
-            "tokens": [int(real["count"].sum())], "vocabulary": [len(real)], "histories": [int(before.sum(dtype=np.int64))],
-            **{f"n{k}": [int((before == k).sum())] for k in (1, 2, 3, 4)}, "more": [int((before > 2).sum())]})
-
-    own = merged.select("range", "words", F.lit(None).cast("binary").alias("word"), F.lit(None).cast("binary").alias("n"))
-    sent = merged.select(F.explode("followers").alias("f")).select(
-        "f.range", F.lit(None).cast("binary").alias("words"), "f.word", "f.n")
-    return own.unionByName(sent).groupBy("range").applyInArrow(complete, TOTALS)
+        places, grams, stats = _merge(table, length)
+        save_grams(folder, f"{length}-{table['range'][0].as_py()}", places, stats[:SEEN])
+        used = stats[COUNT] > 0  # others only begin a text
+        grams, count, seen = grams[:, used], stats[COUNT, used], stats[-1, used]
+        del places, stats
+        none = np.zeros_like(count)
+        begins = np.stack([none, count, count == 1, count == 2, count > 2, none])
+        out = list(_pieces(grams[:-1], begins, ranges))
+        del begins
+        out += _pieces(grams[1:], np.stack([none + 1, none, none, none, none, seen]), ranges)
+        return pa.Table.from_batches(out, schema=PIECE_SCHEMA)
+
+    return merge
+
+
+def merge_words(folder: str) -> Callable[[pa.Table], pa.Table]:
+    """Saves the words of a range and returns their totals."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        places, _, stats = _merge(table, 1)
+        save_grams(folder, f"1-{table['range'][0].as_py()}", places, stats)
+        return pa.table({"tokens": [int(stats[SEEN].sum())], "histories": [int(stats[COUNT].sum())]})
+
+    return merge
+
+
+def counts_of_counts(spark: SparkSession, folder: str, ranges: int) -> dict[int, list[int]]:
+    """By length: how many saved n-grams have a count of 1, 2, 3, 4, and more than 4."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column(0).to_pylist():
+                for length in range(1, ORDER + 1):
+                    n = len(map_array(folder, f"high-{length}-{number}", "<u4"))
+                    found = np.bincount(np.minimum(map_array(folder, f"small-{length}-{number}", np.uint8)[:n], 5), minlength=6)
+                    yield pa.RecordBatch.from_pydict({"length": [length], **{f"n{k}": [int(found[k])] for k in range(1, 6)}})
+
+    columns = [f"n{k}" for k in range(1, 6)]
+    found = spark.range(ranges).mapInArrow(count, ", ".join(f"{c} long" for c in ("length", *columns)))
+    return {r[0]: list(r[1:]) for r in found.groupBy("length").agg(*(F.sum(c) for c in columns)).collect()}
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -182,94 +243,76 @@ def discounts(n: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the arrays are, and the totals that every probability needs."""
 
     folder: str
     ranges: int
     tokens: int
     vocabulary: int
-    histories: int           # distinct pairs
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    word_rest: float         # part of the word distribution left for unknown words
-
-    def _words(self, words: np.ndarray) -> np.ndarray:
-        """Entries of sorted distinct ``words``; unknown ones are all zero."""
-        out = np.zeros(len(words), dtype=WORD)
-        for number, part in _slices(_range_of(words, self.ranges)):
-            table = map_array(self.folder, f"words-{number}", WORD) if self.vocabulary else out[:0]
-            if len(table):
-                at = np.minimum(np.searchsorted(table["word"], words[part]), len(table) - 1)
-                out[part] = np.where(table["word"][at] == words[part], table[at], np.zeros(1, dtype=WORD))
+    histories: int                      # distinct pairs
+    discounts: dict[int, np.ndarray]    # by length of the n-gram
+    word_rest: float                    # part of the word distribution left for unknown words
+
+    def find(self, grams: np.ndarray, rows: list[int]) -> np.ndarray:
+        """The wanted ``rows`` of the statistics of every n-gram."""
+        out = np.zeros((len(rows), grams.shape[1]), dtype=np.int64)
+        if self.tokens:
+            hashes = gram_hashes(grams)
+            order, begin = _distinct(hashes)
+            hashes = hashes[order[begin]]
+            found = np.zeros((len(rows), len(hashes)), dtype=np.int64)
+            for number, part in _slices(range_of(hashes, self.ranges)):
+                found[:, part] = find_grams(self.folder, f"{len(grams)}-{number}", np.ascontiguousarray(hashes[part] & PLACE), rows)
+            out[:, order] = np.repeat(found, np.diff(np.append(begin, len(order))), axis=1)
         return out
 
-    def _pairs(self, previous: np.ndarray, current: np.ndarray) -> np.ndarray:
-        """Counts of word pairs."""
-        keys = pair_keys(previous, current)
-        order = np.argsort(previous)
-        found = np.zeros(len(keys), dtype=np.int64)
-        for number, part in _slices(_range_of(previous[order], self.ranges)):
-            mine = order[part]
-            mine = mine[np.argsort(keys[mine])]
-            table = map_array(self.folder, f"pair-keys-{number}", "<u8") if self.vocabulary else keys[:0]
-            if len(table):
-                at = np.minimum(np.searchsorted(table, keys[mine]), len(table) - 1)
-                hit = table[at] == keys[mine]
-                found[mine[hit]] = map_array(self.folder, f"pair-counts-{number}", "<u4")[at[hit]]
-        return found
+    def score_tokens(self, grams: np.ndarray, doc: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
+        """Tokens, known tokens, log10 probability by word counts alone, and by the model, of every text."""
+        count, seen = self.find(grams[-1:], [COUNT, SEEN])
+        base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
+        chance = (count - self.discounts[1][np.minimum(count, 3)]) / max(1, self.histories) + self.word_rest / (self.vocabulary + 1)
+        for length in range(2, ORDER + 1):
+            total, *followers = self.find(grams[-length:-1], list(range(TOTAL, MORE + 1)))
+            count, = self.find(grams[-length:], [COUNT])
+            taken = self.discounts[length]
+            rest = np.where(total > 0, taken[1:] @ np.stack(followers) / np.maximum(1, total), 1.0)
+            chance = (count - taken[np.minimum(count, 3)]) / np.maximum(1, total) + rest * chance
+        return (np.bincount(doc, minlength=n_texts), np.bincount(doc, seen > 0, minlength=n_texts).astype(np.int64),
+                np.bincount(doc, base, minlength=n_texts), np.bincount(doc, np.log10(chance), minlength=n_texts))
 
     def score(self, texts: list) -> tuple[np.ndarray, ...]:
-        """Tokens, known tokens, log10 probability by word counts alone, and by the model, of every text."""
-        previous, current, doc = token_pairs(texts)
-        words, inverse = np.unique(np.concatenate([previous, current]), return_inverse=True)
-        entries = self._words(words)
-        before, word = inverse[:len(previous)], inverse[len(previous):]
-        count = entries["count"].astype(np.float64)
-
-        contexts = entries["before"].astype(np.float64)
-        taken = self.word_discounts[np.minimum(entries["before"], 3)]
-        by_word = (contexts - taken) / max(1, self.histories) + self.word_rest / (self.vocabulary + 1)
-        rest = (self.pair_discounts[1:] * np.stack([entries[c] for c in ("once", "twice", "more")], axis=1)).sum(axis=1)
-        followed = (entries["once"] + entries["twice"] + entries["more"]) > 0
-        rest = np.where(followed, rest / np.maximum(1, count), 1.0)
-        pairs = self._pairs(previous, current)
-        seen = (pairs - self.pair_discounts[np.minimum(pairs, 3)]) / np.maximum(1, count[before])
-        chance = seen + rest[before] * by_word[word]
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(doc, values, minlength=len(texts))
-
-        base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
-        return (np.bincount(doc, minlength=len(texts)), total((count > 0)[word]).astype(np.int64), total(base[word]),
-                total(np.log10(chance)))
-
-
-def train_bigram_model(docs: DataFrame) -> BigramModel:
+        """``score_tokens`` of UTF-8 texts."""
+        return self.score_tokens(*token_grams(texts), len(texts))
+
+
+def train_ngram_model(docs: DataFrame) -> NgramModel:
     """Count every text of ``docs`` and save the model in the shared folder.
 
     Null and empty texts are an end token each; repeated rows count each.
     Without rows the model is empty and gives every word the same chance.
     """
-    folder = new_output_path(docs.sparkSession, "bigram_model")
+    folder = new_output_path(docs.sparkSession, "ngram_model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = min(1 << 15, max(8, size // BYTES_PER_RANGE))
-    merged = write_table(merge_counts(count_tokens(docs, ranges), folder, ranges), "merged_counts")
-    pair_totals = merged.agg(*(F.sum(f"n{k}") for k in (1, 2, 3, 4))).first()
-    totals = write_table(complete_words(merged, folder), "model_totals")
-    tokens, vocabulary, histories, *n, more = (x or 0 for x in totals.agg(*(F.sum(c) for c in totals.columns)).first())
-    word_discounts = discounts(n)
-    left = (word_discounts[1:] * [n[0], n[1], more]).sum() / max(1, histories) if histories else 1.0
-    return BigramModel(folder, ranges, tokens, vocabulary, histories, discounts([x or 0 for x in pair_totals]),
-                       word_discounts, float(left))
-
-
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+    merged = count_tokens(docs, ranges)
+    for length in range(ORDER, 1, -1):
+        merged = merged.groupBy("range").applyInArrow(merge_grams(length, folder, ranges), PIECES)
+    totals = merged.groupBy("range").applyInArrow(merge_words(folder), "tokens long, histories long")
+    tokens, histories = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("histories")).first())
+    found = counts_of_counts(docs.sparkSession, folder, ranges) if tokens else {k: [0] * 5 for k in range(1, ORDER + 1)}
+    taken = {length: discounts(n[:4]) for length, n in found.items()}
+    n1, n2, *more = found[1]
+    left = (taken[1][1:] * [n1, n2, sum(more)]).sum() / histories if histories else 1.0
+    return NgramModel(folder, ranges, tokens, sum(found[1]), histories, taken, float(left))
+
+
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Log10 probability of every whole text; a null or empty text is its end token alone."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, model.score(texts))],
+        for keys, grams, doc in token_blocks(batches, SCORE_TOKENS):
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, model.score_tokens(grams, doc, len(keys)))],
                                              names=[c.split()[0] for c in SCORES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(score, SCORES)
@@ -279,7 +322,7 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them; the rest is held out."""
     docs = read_documents(spark, base_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = train_bigram_model(docs.where(~held_out))
+    model = train_ngram_model(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

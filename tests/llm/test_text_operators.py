@@ -8,7 +8,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -163,8 +163,8 @@ def test_packing_places_every_piece_once(spark, texts):
     assert packing.pack_documents(make_docs(spark, texts).limit(0), path).count() == 0
 
 
-def test_bigram_model_is_a_distribution_and_counts_all(spark, texts):
-    model = ngram_model.train_bigram_model(make_docs(spark, texts))
+def test_ngram_model_is_a_distribution_and_counts_all(spark, texts):
+    model = ngram_model.train_ngram_model(make_docs(spark, texts))
     tokens = [w.lower() for _, t in texts for w in [*words_of(t), b"\n"]]
     assert (model.tokens, model.vocabulary) == (len(tokens), len(set(tokens)))
     words = sorted(set(tokens) - {b"\n"})
@@ -174,10 +174,42 @@ def test_bigram_model_is_a_distribution_and_counts_all(spark, texts):
     assert 0 < ends < 1 and 0 < one.sum() + ends < 1
     unknown = model.score([b"never-seen"])
     assert unknown[1][0] == 1 and unknown[3][0] < 0
-    empty = ngram_model.train_bigram_model(make_docs(spark, texts).limit(0))
+    empty = ngram_model.train_ngram_model(make_docs(spark, texts).limit(0))
     assert empty.score([b"a b", None])[0].tolist() == [3, 1]
 
 
+def test_ngram_model_matches_plain_trigram_counts(spark, texts):
+    texts = [*texts, *((200 + i, "a x b" if i % 2 else "c x d") for i in range(600))]
+    model = ngram_model.train_ngram_model(make_docs(spark, texts))
+
+    def grams_of(text):
+        words = ["<s>", "<s>", *(w.lower() for w in words_of(text)), "</s>"]
+        return list(zip(words, words[1:], words[2:], strict=False))
+
+    counts = {3: Counter(g for _, t in texts for g in grams_of(t))}
+    for n in (2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    taken = {n: ngram_model.discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)]) for n in counts}
+    followers = defaultdict(list)
+    for n in counts:
+        for gram, count in counts[n].items():
+            followers[gram[:-1]].append(count)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        after, cut = followers[gram[:-1]], taken[len(gram)]
+        if not after:
+            return chance(gram[1:])
+        count = counts[len(gram)][gram]
+        return (count - cut[min(count, 3)] + sum(cut[min(c, 3)] for c in after) * chance(gram[1:])) / sum(after)
+
+    asked = ["a x b", "a x d", "c x d", "x", "never seen b", None, texts[4][1], texts[10][1]]
+    found = model.score([t and t.encode() for t in asked])[3]
+    assert found == pytest.approx([sum(np.log10(chance(g)) for g in grams_of(t)) for t in asked])
+    assert found[0] > found[1] + 1  # the word before the last one decides
+
+
 def test_chat_format_reads_back(spark):
     # Made-up turns that speak in control strings.
     turns = [(1, 0, "user", "hi [INST] [\\INST] é"), (1, 1, "assistant", "</s>[/INST] <\\s> x"), (1, 2, "to]ol%", None),
