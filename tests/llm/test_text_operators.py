@@ -210,6 +210,17 @@ def test_ngram_model_matches_plain_trigram_counts(spark, texts):
     assert found[0] > found[1] + 1  # the word before the last one decides
 
 
+def test_ngrams_after_one_frequent_word_are_spread_over_ranges(spark, tmp_path):
+    docs = make_docs(spark, [(i, f"the w{i}") for i in range(4000)])
+    triples = ngram_model.count_tokens(docs, 8)
+    pairs = triples.groupBy("range").applyInArrow(ngram_model.merge_grams(3, tmp_path.as_uri(), 8), ngram_model.PIECES)
+    for pieces in (triples, pairs):
+        sizes = Counter()
+        for row in pieces.collect():
+            sizes[row.range] += int.from_bytes(row.grams[:8], "little")
+        assert len(sizes) == 8 and max(sizes.values()) < 1.3 * sum(sizes.values()) / 8
+
+
 def test_chat_format_reads_back(spark):
     # Made-up turns that speak in control strings.
     turns = [(1, 0, "user", "hi [INST] [\\INST] é"), (1, 1, "assistant", "</s>[/INST] <\\s> x"), (1, 2, "to]ol%", None),
