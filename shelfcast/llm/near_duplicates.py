@@ -103,6 +103,10 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
 
 
+def _bands(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, BANDS)
+
+
 def _alike_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shared = (_sketches(batch.column("sketch_a")) == _sketches(batch.column("sketch_b"))).sum(axis=1)
@@ -134,16 +138,13 @@ def _with_open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for table in _groups(batches):
         rows = table.combine_chunks().to_batches()[0]
         component, size = (rows.column(c).to_numpy() for c in ("component", "n_shingles"))
-        sketch, band = _sketches(rows.column("sketch")), rows.column("band")[0].as_py()
+        sketch, bands, band = _sketches(rows.column("sketch")), _bands(rows.column("bands")), rows.column("band")[0].as_py()
         found = np.zeros(len(size), dtype=bool)
         for i in range(len(size) - 1):
             other = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & (
                 100 * np.minimum(size[i + 1:], size[i]) >= PERCENT * np.maximum(size[i + 1:], size[i])))
-            same = sketch[other] == sketch[i]
-            close = same.sum(axis=1) >= LEAST_SHARED
-            other, same = other[close], same[close]
-            first_band = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-            other = other[first_band == band]
+            other = other[(sketch[other] == sketch[i]).sum(axis=1) >= LEAST_SHARED]
+            other = other[(bands[other] == bands[i]).argmax(axis=1) == band]
             found[other] = True
             found[i] |= len(other) > 0
         if found.any():
@@ -243,10 +244,10 @@ def near_duplicates(docs: DataFrame, width: int) -> DataFrame:
                 .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
                         "band", "doc_id", "component")
-                .join(sketches, "doc_id"))
+                .join(firsts.select("doc_id", "n_shingles", "sketch", "bands"), "doc_id"))
     close = write_table(
         compared.repartition("bucket").sortWithinPartitions("bucket")
-        .select("bucket", "band", "doc_id", "component", "n_shingles", "sketch")
+        .select("bucket", "band", "doc_id", "component", "n_shingles", "sketch", "bands")
         .mapInArrow(_with_open_pairs, "bucket long, doc_id long, component long"), "open_buckets")
     rest = write_table(
         close.join(texts_of(docs, close.select("doc_id")), "doc_id").repartition("bucket").sortWithinPartitions("bucket")

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import (
@@ -106,6 +107,20 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert kept.columns == make_docs(spark, texts).columns
 
 
+def test_pair_counts_in_the_first_bucket_it_really_shares():
+    one = np.arange(near_duplicates.BANDS)
+    other = one + 1000
+    other[[5, 9]] = one[[5, 9]]  # equal sketches, as if the low bytes of all other bands agreed by chance
+
+    def kept(band):
+        rows = pa.RecordBatch.from_pydict({
+            "bucket": [1, 1], "band": [band, band], "doc_id": [1, 2], "component": [1, 2], "n_shingles": [50, 50],
+            "sketch": [bytes(near_duplicates.BANDS * near_duplicates.ROWS)] * 2, "bands": [one.tolist(), other.tolist()]})
+        return [i for b in near_duplicates._with_open_pairs(iter([rows])) for i in b["doc_id"].to_pylist()]
+
+    assert kept(5) == [1, 2] and kept(9) == []
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i + 1, i) for i in range(40)] + [(90, 95), (95, 91), (60, 60)]
     found = {r.id: r.component for r in components.connected_components(
