@@ -5,10 +5,11 @@ as lead columns, null after the end of its piece of text.  Only these windows ar
 counted; a ROLLUP over their columns then sums the counts of all shorter
 phrases, since every phrase is the beginning of the windows that start with it.
 
-Most long windows are unique and cannot matter.  A first pass counts hashed word
-pairs; a window ends before a pair that is too rare to be in any candidate.  The
-frequent pairs are marked in a bitmap of bounded size: when it is too small for
-the data, more rare windows are shuffled, and the results stay the same.
+Most long windows are unique and cannot matter.  Two passes before count hashed
+runs of two and of three words; a window ends before a run that is too rare to be
+in any candidate.  Frequent runs are marked in a bitmap of bounded size: when it
+is too small for the data, more rare windows are shuffled, and the results stay
+the same.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text_arrays import combine, read_documents, split_words, text_chunks, word_hashes
+from shelfcast.llm.text_arrays import combine, read_documents, split_words, text_chunks, window_hashes, word_hashes
 from shelfcast.session import write_table
 
 LONGEST = 4
@@ -29,7 +31,7 @@ LEAST_COUNT = 30
 CONTAINED_PERCENT = 80  # a phrase is dropped if a longer one has this share of its occurrences
 PER_LANGUAGE = 2000
 UNKNOWN = "und"
-MOST_BITS = 1 << 29     # size of the largest bitmap of frequent pairs: 64 MB
+MOST_BITS = 1 << 29     # size of the largest bitmap of frequent runs: 64 MB
 SALTS = 64
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -39,82 +41,104 @@ IN_WORD = ~ENDS_PIECE
 IN_WORD[[32, 9]] = False
 
 
+def is_marked(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    place = slots & np.uint32(8 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint32(3)] >> (place & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class PieceWords:
-    """Words of several texts, with a hash of each pair of neighbours in one piece of text."""
+    """Words of several texts and the pieces of text that they stand in."""
 
     def __init__(self, languages: list[str], texts: list) -> None:
-        words = split_words(texts, IN_WORD)
-        self.language = words.doc
+        self.words = split_words(texts, IN_WORD)
+        self.piece = np.cumsum(ENDS_PIECE[self.words.data])[self.words.starts]
+        self.hashes = word_hashes(self.words)
+        self.language = np.array([zlib.crc32(name.encode()) for name in languages], dtype=np.uint64)[self.words.doc]
+
+    def spelled(self) -> pa.DictionaryArray:
+        """The words themselves, equal ones under one number."""
+        words = self.words
         letters = words.data[IN_WORD[words.data]]
         offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-        spelled = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-        self.words = spelled.dictionary_encode()
-        piece = np.cumsum(ENDS_PIECE[words.data])[words.starts]
-        self.neighbours = piece[1:] == piece[:-1]
-        hashes = word_hashes(words)
-        language = np.array([zlib.crc32(name.encode()) for name in languages], dtype=np.uint64)[words.doc]
-        self.pairs = combine(combine(hashes[:-1], hashes[1:]), language[1:])
+        return pa.LargeStringArray.from_buffers(
+            len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A slot for the run of ``length`` words from each word on, and whether one piece holds all of it."""
+        hashes = window_hashes(self.hashes, length)
+        slots = combine(hashes, self.language[:len(hashes)]) >> np.uint64(32)
+        return slots.astype(np.uint32), self.piece[length - 1:] == self.piece[:len(hashes)]
+
+    def frequent_runs(self, length: int, bitmap: np.ndarray) -> np.ndarray:
+        slots, inside = self.runs(length)
+        return inside & is_marked(bitmap, slots)
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """Occurrences of every hashed pair of neighbouring words of a language."""
+def count_runs(docs: DataFrame, length: int, marked: Broadcast | None = None) -> DataFrame:
+    """Occurrences of all runs of ``length`` words by slot; only runs whose own parts are ``marked``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, texts in text_chunks(batches, key="lang"):
             words = PieceWords(languages, texts)
-            pairs, n = np.unique(words.pairs[words.neighbours].view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            slots, wanted = words.runs(length)
+            if marked:
+                parts = words.frequent_runs(length - 1, marked.value)
+                wanted &= parts[:-1] & parts[1:]
+            slots, n = np.unique(slots[wanted].view(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], names=["slot", "n"])
 
-    return docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def mark_pairs(pairs: DataFrame) -> np.ndarray:
-    """A bitmap with a bit for every one of ``pairs``; its size is a power of two up to ``MOST_BITS``."""
+def mark_frequent(runs: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for every frequent slot; its size is a power of two up to ``MOST_BITS``."""
+    slots = write_table(runs.where(F.col("n") >= LEAST_COUNT).select("slot"), "frequent_runs")
     bits = 1 << 16
-    while bits < min(MOST_BITS, 16 * pairs.count()):
+    while bits < min(MOST_BITS, 16 * slots.count()):
         bits *= 2
-    place = F.pmod("pair", F.lit(bits)) + 1  # Spark's bitmaps number their bits from 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+    place = F.pmod(F.col("slot").cast("long"), F.lit(bits)) + 1  # Spark's bitmaps number their bits from 1
+    parts = slots.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     marked = np.zeros(bits // 8, dtype=np.uint8)
     for part, found in parts.toLocalIterator():
         at = (part - 1) * len(found)
-        marked[at:at + len(found)] = np.frombuffer(found, dtype=np.uint8)
+        marked[at:at + len(found)] = np.frombuffer(found, dtype=np.uint8)[:len(marked)]
     return marked
 
 
-def longest_windows(docs: DataFrame, marked: np.ndarray) -> DataFrame:
+def longest_windows(docs: DataFrame, pairs: Broadcast, triples: Broadcast) -> DataFrame:
     """The window that starts at each word, as lang, w1 to w4 and the number of its occurrences."""
-    shared = docs.sparkSession.sparkContext.broadcast(marked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
-        last = np.uint64(8 * len(bitmap) - 1)
         for languages, texts in text_chunks(batches, key="lang"):
             words = PieceWords(languages, texts)
-            codes = words.words.indices.to_numpy()
-            place = words.pairs & last
-            goes_on = words.neighbours & (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0)
-            goes_on = np.append(goes_on, np.zeros(LONGEST, dtype=bool))
+            spelled = words.spelled()
+            codes = np.append(spelled.indices.to_numpy(), np.zeros(LONGEST, dtype=np.int32))
+            n = len(codes) - LONGEST
             names = pa.array(languages).dictionary_encode()
-            columns = {"lang": pa.array(names.indices.to_numpy()[words.language])}
-            inside = np.ones(len(codes), dtype=bool)
-            for lead, name in enumerate(WORDS):
-                if lead:
-                    inside = inside & goes_on[lead - 1:][:len(codes)]
-                columns[name] = pa.array(np.append(codes[lead:], codes[:lead])[:len(codes)], mask=~inside)
+            goes_on = np.zeros((LONGEST, n), dtype=bool)  # whether the window from each word on has a word at this lead
+            goes_on[0] = True
+            two, three = words.frequent_runs(2, pairs.value), words.frequent_runs(3, triples.value)
+            goes_on[1, :len(two)] = two
+            for lead in range(2, LONGEST):
+                goes_on[lead, :max(0, n - lead)] = three[lead - 2:]
+            goes_on = np.logical_and.accumulate(goes_on)
+            columns = {"lang": pa.array(names.indices.to_numpy()[words.words.doc])} | {
+                name: pa.array(codes[lead:n + lead], mask=~goes_on[lead]) for lead, name in enumerate(WORDS)}
             counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-            spelled = [names.dictionary.take(counted["lang"]).cast(pa.string())]
-            spelled += [words.words.dictionary.take(counted[name]).cast(pa.string()) for name in WORDS]
-            yield from pa.table([*spelled, counted["count_all"]], names=["lang", *WORDS, "n"]).to_batches()
+            texts_of = [names.dictionary.take(counted["lang"])] + [spelled.dictionary.take(counted[name]) for name in WORDS]
+            yield from pa.table([*(t.cast(pa.string()) for t in texts_of), counted["count_all"]],
+                                names=["lang", *WORDS, "n"]).to_batches()
 
     return docs.mapInArrow(count, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 
 
 def count_phrases(docs: DataFrame) -> DataFrame:
     """lang, words and occurrences of every phrase with ``LEAST_COUNT`` or more; no words: all words of the language."""
-    frequent = write_table(count_pairs(docs).where(F.col("n") >= LEAST_COUNT).select("pair"), "frequent_pairs")
-    windows = longest_windows(docs, mark_pairs(frequent)).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    share = docs.sparkSession.sparkContext.broadcast
+    pairs = share(mark_frequent(count_runs(docs, 2)))
+    triples = share(mark_frequent(count_runs(docs, 3, pairs)))
+    windows = longest_windows(docs, pairs, triples).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     # ``summed`` has a bit for every column that ROLLUP left out, the last column's first.
     length = LONGEST - F.length(F.regexp_replace(F.bin("summed"), "0", ""))

@@ -58,6 +58,8 @@ def test_equals_plain_counts(spark, rows, monkeypatch, bits):
         assert len(found) == len(set(found)) and set(found) == plain_collocations(rows, limit)
 
 
-def test_no_rows(spark):
-    docs = spark.createDataFrame([], "lang string, text string")
-    assert collocations.mine_collocations(docs).count() == 0
+def test_few_words_and_none(spark):
+    schema = "lang string, text string"
+    for text in (None, "", "one", "one two", "one two three"):
+        assert collocations.mine_collocations(spark.createDataFrame([("en", text)], schema)).count() == 0
+    assert collocations.mine_collocations(spark.createDataFrame([], schema)).count() == 0
