@@ -66,4 +66,5 @@ TABLE_SCHEMAS = {
     "oil_prices": OIL_PRICES,
     "holiday_events": HOLIDAY_EVENTS,
     "sales_feed": SALES_FEED,
+    "horizon_feed": SALES_FEED,
 }

@@ -9,39 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shelfcast.sources.csv_import import scan_csv
 from shelfcast.sources.schemas import TABLE_SCHEMAS
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header row.
-
-    With a schema, values are typed on read and dates must be ``yyyy-MM-dd``
-    (a malformed value fails the read).  Without one, types are inferred.  An
-    empty field is NULL; a double-quoted field may hold commas.
-    """
-    reader = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def parse_date_column(df: DataFrame, col: str = "date") -> DataFrame:
-    """Parse ``col`` as a ``yyyy-MM-dd`` date when it exists; otherwise return ``df`` unchanged.
-
-    Under ANSI mode a malformed date raises instead of turning into NULL.
-    """
-    if col not in df.columns:
-        return df
-    if isinstance(df.schema[col].dataType, T.DateType):
-        return df
-    return df.withColumn(col, F.to_date(F.col(col), "yyyy-MM-dd"))
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one named table from ``base_dir`` with its fixed schema."""
     schema = TABLE_SCHEMAS[name]
@@ -69,6 +41,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.base_dir, name, self.fmt)
         return self._cache[name]
 
+    def replace(self, **tables: DataFrame) -> Tables:
+        """The same tables with the given ones in place of those in the folder."""
+        return Tables(self.spark, self.base_dir, self.fmt, self._cache | tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -76,4 +52,3 @@ class Tables:
 def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Tables:
     """All named tables of ``base_dir`` as lazy DataFrames."""
     return Tables(spark, base_dir, fmt)
-
