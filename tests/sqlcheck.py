@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("stores", "store_sales", "store_sales_test", "store_transactions", "oil_prices",
-          "holiday_events", "sales_feed")
+          "holiday_events", "sales_feed", "horizon_feed")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
