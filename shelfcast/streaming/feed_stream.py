@@ -6,36 +6,43 @@ stream source, which records in its checkpoint which files it has taken, so a
 restart resumes after the last applied file and never applies a file twice.
 
 * Rejected lines are appended to a quarantine table by an exactly-once file sink.
-* Parsed rows go through a streaming aggregation keyed by id that keeps, in
-  Spark's checkpointed state store, the row delivered last (latest arrival,
-  then larger file name, then larger line number).  A row arriving late with an
-  older arrival time changes nothing.
-* Each micro-batch's changed ids are written to a change log, partitioned by
-  batch, and the store-day totals of every store-day the batch touched are
-  recomputed from the latest rows and written as that batch's totals.  A
-  correction therefore replaces its id's earlier value; a re-sent file changes
-  no id and adds nothing.
-
-Readers take, per id (or per store-day), the row of the highest batch.  Batch
-folders are written under a fresh attempt folder, so a replayed batch never
-overwrites or deletes files; replays produce identical rows, which readers
-collapse.
+* Parsed rows go to a state per id, kept in Spark's checkpointed state store: the
+  row delivered last (latest arrival, then larger file name, then larger line
+  number).  A row arriving late with an older arrival time changes nothing.
+* When an id's latest row changes, the state hands out the new row and the one it
+  replaces.  The batch takes the old values off their store-days and adds the new
+  ones, so it reads no table, and a re-sent file adds nothing.
+
+Each batch writes its changes to new folders and then names them in a commit, one
+small file.  Readers follow the commits; what a stopped attempt left does not
+count.  Every ``compact_every`` batches the changes so far are summed up in one
+table each, so readers never open more batches than that.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfcast.sources.feed import FEED_FIELDS, classify_feed_lines
+from shelfcast.session import ship_package, write_table
+from shelfcast.sources.feed import FEED_FIELDS, classify_feed_lines, latest_per_id
 from shelfcast.sources.schemas import SALES_FEED
 
 ORDER_FIELDS = ("received_at", "file_name", "line_no")
-VALUE_FIELDS = ("date", "store_nbr", "family", "sales", "onpromotion")
 LATEST_COLUMNS = ("id", "date", "store_nbr", "family", "sales", "onpromotion", "received_at", "file_name")
+VALUES = "date date, store_nbr long, family string, sales double, onpromotion int"
+LATEST_SCHEMA = f"id long, {VALUES}, received_at timestamp_ntz, file_name string, line_no int"
+TOTALS_SCHEMA = "date date, store_nbr long, n_rows long, sales double, onpromotion long"
+COMMIT_SCHEMA = "batch_id long, whole boolean, latest string, totals string"
+STATE_SCHEMA = "received_at string, file_name string, line_no int, row string"
+COMPACT_EVERY = 50
 
 
 @dataclass
@@ -45,12 +52,8 @@ class FeedStreamPaths:
     root: str
 
     @property
-    def changes(self) -> str:
-        return f"{self.root}/latest_changes"
-
-    @property
-    def totals(self) -> str:
-        return f"{self.root}/store_day_totals"
+    def commits(self) -> str:
+        return f"{self.root}/commits"
 
     @property
     def rejects(self) -> str:
@@ -64,6 +67,9 @@ class FeedStreamPaths:
     def rejects_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/rejects"
 
+    def new_folder(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/batch-{batch_id}-{uuid.uuid4().hex}"
+
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of feed lines, oldest files first."""
@@ -73,81 +79,105 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir).select(*SALES_FEED.fieldNames())
 
 
-def _latest_state(parsed: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in VALUE_FIELDS])).alias("__b")
-    return parsed.groupBy("id").agg(best)
+def _keep_latest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = state.get if state.exists else None
+    rows = [row for frame in frames for row in frame[["received_at", "file_name", "line_no", "row"]].itertuples(index=False, name=None)]
+    last = max(rows, key=lambda row: row[:3])
+    if before is None or last[:3] > tuple(before)[:3]:
+        state.update((last[0], last[1], int(last[2]), last[3]))
+        yield pd.DataFrame([(*key, *last, before and before[3])],
+                           columns=["id", "received_at", "file_name", "line_no", "row", "replaced"])
+
+
+def latest_changes(parsed: DataFrame) -> DataFrame:
+    """Per id whose latest row changes: that row, and as ``replaced`` the values it had before (NULL if new)."""
+    ship_package(parsed.sparkSession)
+    # The sales values travel as one text, so that NULLs and integers keep their types in pandas.
+    rows = parsed.select("id", F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("received_at"), "file_name",
+                         "line_no", F.to_json(F.struct(*FEED_FIELDS[1:])).alias("row"))
+    changes = rows.groupBy("id").applyInPandasWithState(
+        _keep_latest, f"id long, {STATE_SCHEMA}, replaced string", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return changes.select("id", F.from_json("row", VALUES).alias("row"), F.col("received_at").cast("timestamp_ntz"),
+                          "file_name", "line_no", F.from_json("replaced", VALUES).alias("replaced")).select(
+        "id", "row.*", "received_at", "file_name", "line_no", "replaced")
+
 
+def _sum_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "store_nbr").agg(*[F.sum(c).alias(c) for c in ("n_rows", "sales", "onpromotion")])
 
-def _flatten(df: DataFrame) -> DataFrame:
-    return df.select("id", *[F.col(f"__b.{c}").alias(c) for c in VALUE_FIELDS + ORDER_FIELDS])
+
+def _day_rows(values: DataFrame, sign: int) -> DataFrame:
+    return values.select("date", "store_nbr", F.lit(sign).cast("long").alias("n_rows"),
+                         (sign * F.coalesce("sales", F.lit(0.0))).alias("sales"),
+                         (sign * F.coalesce(F.col("onpromotion").cast("long"), F.lit(0))).alias("onpromotion"))
+
+
+def totals_of(latest: DataFrame) -> DataFrame:
+    """Store-day totals over latest rows: ids, summed sales and promotions (NULLs ignored, 0 when all NULL)."""
+    return _sum_totals(_day_rows(latest, 1))
 
 
-def read_changes(spark: SparkSession, paths: FeedStreamPaths, upto_batch: int | None = None) -> DataFrame:
-    """All change-log rows, optionally only of batches up to ``upto_batch`` (pruned by partition)."""
-    df = spark.read.option("basePath", paths.changes).parquet(paths.changes)
-    if upto_batch is not None:
-        df = df.where(F.col("batch_id") <= upto_batch)
-    return df
+def total_changes(changes: DataFrame) -> DataFrame:
+    """What ``latest_changes`` add to the totals of every store-day: new values less those they replace."""
+    replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
+    return _sum_totals(_day_rows(changes, 1).unionByName(_day_rows(replaced, -1))).where(
+        "n_rows != 0 OR sales != 0 OR onpromotion != 0")
 
 
-def latest_rows(spark: SparkSession, paths: FeedStreamPaths, upto_batch: int | None = None) -> DataFrame:
-    """The latest delivered row per id, as of ``upto_batch`` (all applied batches by default)."""
-    ch = read_changes(spark, paths, upto_batch)
-    best = F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in VALUE_FIELDS])).alias("__b")
-    return _flatten(ch.groupBy("id").agg(best)).select(*LATEST_COLUMNS)
+def _folders(spark: SparkSession, paths: FeedStreamPaths) -> list:
+    """The commits that make up the tables: the last summed-up one and the batches after it."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(paths.commits)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    # A batch applied again after a stop has two equal commits; one of them counts.
+    commits = commits.groupBy("batch_id", "whole").agg(F.max(F.struct("latest", "totals")).alias("c"))
+    start = commits.where("whole").agg(F.max("batch_id")).first()[0]
+    if start is not None:
+        commits = commits.where((F.col("batch_id") > start) | (F.col("whole") & (F.col("batch_id") == start)))
+    return commits.select("c.*").collect()  # at most one row per batch since the tables were summed up
+
+
+def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
+    return latest_per_id(_read(spark, LATEST_SCHEMA, [c.latest for c in _folders(spark, paths)]))
+
+
+def latest_rows(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
+    """The latest delivered row per id over all applied batches; empty before the first."""
+    return _latest(spark, paths).select(*LATEST_COLUMNS)
 
 
 def store_day_totals(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame:
-    """Current totals per (date, store): the row of each store-day's latest batch; emptied days are dropped."""
-    t = spark.read.option("basePath", paths.totals).parquet(paths.totals)
-    last = t.groupBy("date", "store_nbr").agg(
-        F.max(F.struct("batch_id", "n_rows", "sales", "onpromotion")).alias("__t"))
-    return (last.select("date", "store_nbr", "__t.n_rows", "__t.sales", "__t.onpromotion")
-            .where(F.col("n_rows") > 0))
+    """Current totals per (date, store); a store-day whose rows all moved elsewhere is left out."""
+    return _sum_totals(_read(spark, TOTALS_SCHEMA, [c.totals for c in _folders(spark, paths)])).where("n_rows > 0")
 
 
-def totals_of(latest: DataFrame) -> DataFrame:
-    """Store-day totals over latest rows: ids, summed sales and promotions (NULLs ignored, 0 when all NULL)."""
-    return latest.groupBy("date", "store_nbr").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
-        F.coalesce(F.sum("onpromotion").cast("long"), F.lit(0).cast("long")).alias("onpromotion"))
-
-
-def _apply_batch(paths: FeedStreamPaths, keep_totals: bool):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = _flatten(batch)
-        attempt = f"attempt={uuid.uuid4().hex}"
-        changed.write.parquet(f"{paths.changes}/batch_id={batch_id}/{attempt}")
-        if not keep_totals:
-            return
-        before = read_changes(spark, paths, batch_id - 1) if batch_id > 0 else None
-        touched = changed.select("date", "store_nbr")
-        if before is not None:
-            ids = changed.select("id").distinct()
-            old = latest_of(before.join(ids, "id", "left_semi"))
-            touched = touched.unionByName(old.select("date", "store_nbr"))
-        touched = touched.distinct()
-        now = latest_rows(spark, paths, batch_id).join(touched, ["date", "store_nbr"], "left_semi")
-        sums = totals_of(now)
-        out = (touched.join(sums, ["date", "store_nbr"], "left")
-               .select("date", "store_nbr",
-                       F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"),
-                       F.coalesce("sales", F.lit(0.0)).alias("sales"),
-                       F.coalesce("onpromotion", F.lit(0).cast("long")).alias("onpromotion")))
-        out.write.parquet(f"{paths.totals}/batch_id={batch_id}/{attempt}")
-    return apply
+def _commit(spark: SparkSession, paths: FeedStreamPaths, batch_id: int, whole: bool, latest: DataFrame, totals) -> None:
+    """Write both tables, then name them in one file that appears whole or not at all."""
+    folders = [paths.new_folder(name, batch_id) for name in ("latest", "totals")]
+    written = write_table(latest, "latest", folders[0])
+    write_table(totals(written), "totals", folders[1])
+    spark.createDataFrame([(batch_id, whole, *folders)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(paths.commits)
 
 
-def latest_of(changes: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in VALUE_FIELDS])).alias("__b")
-    return _flatten(changes.groupBy("id").agg(best))
+def _apply_batch(paths: FeedStreamPaths, compact_every: int):
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        _commit(spark, paths, batch_id, False, changes, total_changes)
+        if (batch_id + 1) % compact_every == 0:
+            # Totals are summed anew from the latest rows, so rounding errors do not add up.
+            _commit(spark, paths, batch_id, True, _latest(spark, paths), totals_of)
+    return apply
 
 
-def start_feed_stream(spark: SparkSession, landing_dir: str, root: str,
-                      max_files_per_trigger: int | None = None, keep_totals: bool = True,
-                      available_now: bool = True):
+def start_feed_stream(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None,
+                      available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the two streaming queries (quarantine, latest rows) over ``landing_dir``.
 
     Returns the started queries and the folders; with ``available_now`` the
@@ -165,16 +195,16 @@ def start_feed_stream(spark: SparkSession, landing_dir: str, root: str,
 
     q_rejects = trig(rejects.writeStream.format("parquet").option("path", paths.rejects)
                      .option("checkpointLocation", paths.rejects_checkpoint)).start()
-    q_latest = trig(_latest_state(parsed).writeStream.outputMode("update")
+    q_latest = trig(latest_changes(parsed).writeStream.outputMode("update")
                     .option("checkpointLocation", paths.latest_checkpoint)
-                    .foreachBatch(_apply_batch(paths, keep_totals))).start()
+                    .foreachBatch(_apply_batch(paths, compact_every))).start()
     return [q_rejects, q_latest], paths
 
 
-def run_feed_stream(spark: SparkSession, landing_dir: str, root: str,
-                    max_files_per_trigger: int | None = None, keep_totals: bool = True) -> FeedStreamPaths:
+def run_feed_stream(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None,
+                    compact_every: int = COMPACT_EVERY) -> FeedStreamPaths:
     """Apply every file landed so far, then stop; safe to call again after more files land."""
-    queries, paths = start_feed_stream(spark, landing_dir, root, max_files_per_trigger, keep_totals)
+    queries, paths = start_feed_stream(spark, landing_dir, root, max_files_per_trigger, compact_every=compact_every)
     for q in queries:
         q.awaitTermination()
     return paths
