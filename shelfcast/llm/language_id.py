@@ -115,10 +115,19 @@ def _has_letter(text: bytes | None) -> bool:
 
 
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteConvNet | None:
-    """Fit on one window from each of at most ``per_language`` texts of every language; None without any text."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """Fit on one window from each of at most ``per_language`` texts of every language; None without any text.
+
+    The texts whose ids have the lowest hashes are taken.  Only hashes low enough to
+    hold some four times as many texts are sorted, so a frequent language is never
+    sorted whole.
+    """
+    by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
     usable = labelled.where("lang IS NOT NULL AND length(text) > 0")
-    chosen = (usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash))
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("texts"))
+    highest = F.lit(2.0 ** 64 * 4 * per_language) / F.col("texts") - F.lit(2.0 ** 63)
+    low = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(F.broadcast(texts), "lang")  # a row per language
+           .where(F.col("hash").cast("double") <= highest).select("doc_id", "lang", "hash").distinct())
+    chosen = (low.withColumn("nth", F.row_number().over(by_hash))
               .where(F.col("nth") <= per_language).select("doc_id").distinct())
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - WINDOW_BYTES))
     # At most per_language ids for each language, so the join side is small.
