@@ -83,37 +83,6 @@ def drop_all_zero_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return df.drop(*dropped) if dropped else df
 
 
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove named columns; an unknown name raises (Spark would ignore it)."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise KeyError(f"unknown columns: {missing}")
-    return df.drop(*cols)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Keep rows equal to every given column value."""
-    cond = F.lit(True)
-    for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.where(cond)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove rows with a NULL in any of ``cols``."""
-    return df.na.drop(subset=list(cols))
-
-
-def fill_missing(df: DataFrame, col: str, value: str = NO_HOLIDAY) -> DataFrame:
-    """Replace NULLs of ``col`` by ``value`` (rows that matched no holiday by default)."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-
-
 def label_performance(value: str = "sales", benchmark: str = "sales_state_avg") -> Column:
     """``High`` if strictly above the benchmark, else ``Low``; ties and NULLs are ``Low``."""
     return F.when(F.col(value) > F.col(benchmark), F.lit("High")).otherwise(F.lit("Low"))

@@ -101,7 +101,7 @@ def scorecard_frame(enriched: DataFrame) -> DataFrame:
 
 def scorecard_rows(t: Tables) -> DataFrame:
     """The wide rows the scorecard reads: every holiday copy, only the columns it needs."""
-    return enriched_frame(t, sales_columns=("sales",), store_columns=("state",))
+    return enriched_frame(t, drop_zero_columns=False, sales_columns=("sales",), store_columns=("state",))
 
 
 def store_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def scorecard_one_row_per_sale(spark: SparkSession, base_dir: str) -> DataFrame:
     The holiday and oil joins only repeat or widen rows, so they are left out.
     """
     t = load_tables(spark, base_dir)
-    return scorecard_frame(sales_with_store_and_transactions(t, sales_columns=("sales",),
+    return scorecard_frame(sales_with_store_and_transactions(t, drop_zero_columns=False, sales_columns=("sales",),
                                                              store_columns=("state",)))
 
 
@@ -135,9 +135,10 @@ def store_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The rank is computed over range partitions, so a state holding a third of
     all stores is not sorted in one task; the store count per state is a small
-    aggregate joined back.
+    aggregate joined back.  The scorecard is written first, so both read the sales
+    history once.
     """
-    card = scorecard_frame(scorecard_rows(load_tables(spark, base_dir)))
+    card = store_scorecard(spark, base_dir)
     ranked = rank_within(card.select("store_nbr", "state", "sales"), ["state"], "sales", "rank_in_state")
     sizes = card.groupBy("state").agg(F.count(F.lit(1)).alias("stores_in_state"))
     return ranked.join(sizes, "state").select("store_nbr", "state", "sales", "rank_in_state",
