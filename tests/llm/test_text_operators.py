@@ -227,8 +227,10 @@ def test_ngram_model_matches_plain_trigram_counts(spark, texts):
 
 def test_ngrams_after_one_frequent_word_are_spread_over_ranges(spark, tmp_path):
     docs = make_docs(spark, [(i, f"the w{i}") for i in range(4000)])
-    triples = ngram_model.count_tokens(docs, 8)
-    pairs = triples.groupBy("range").applyInArrow(ngram_model.merge_grams(3, tmp_path.as_uri(), 8), ngram_model.PIECES)
+    folder = tmp_path.as_uri()
+    ngram_model.count_words(docs, 8).groupBy("range").applyInArrow(ngram_model.save_words(folder), "tokens long").collect()
+    triples = ngram_model.count_tokens(docs, folder, 8)
+    pairs = triples.groupBy("range").applyInArrow(ngram_model.merge_grams(3, folder, 8), ngram_model.PIECES)
     for pieces in (triples, pairs):
         sizes = Counter()
         for row in pieces.collect():
