@@ -225,6 +225,21 @@ def test_ngram_model_matches_plain_trigram_counts(spark, texts):
     assert found[0] > found[1] + 1  # the word before the last one decides
 
 
+def test_document_scores_hold_out_a_seventh_and_count_the_rest(spark, texts, tmp_path):
+    make_docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = {i: [*(w.lower() for w in words_of(t)), b"\n"] for i, t in texts}
+    held_out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
+    counts = Counter(w for i, t in texts if i not in held_out for w in [*(w.lower() for w in words_of(t)), b"\n"])
+    total = counts.total()
+    found = ngram_model.document_scores(spark, str(tmp_path)).collect()
+    assert held_out and len(found) == len(texts)
+    for row in found:
+        mine = tokens[row.doc_id]
+        assert row.held_out == (row.doc_id in held_out)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(mine), sum(w in counts for w in mine), total)
+        assert row.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in mine))
+
+
 def test_ngrams_after_one_frequent_word_are_spread_over_ranges(spark, tmp_path):
     docs = make_docs(spark, [(i, f"the w{i}") for i in range(4000)])
     folder = tmp_path.as_uri()
