@@ -25,10 +25,16 @@ def merged_sales(t: Tables) -> DataFrame:
     return merge_feed(t.store_sales, parsed_rows(t.sales_feed))
 
 
-def _median(values: Column) -> Column:
-    """Median of a non-empty array; the mean of the middle two for an even number of values."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+def _with_median(df: DataFrame, name: str, values: Column) -> DataFrame:
+    """Add the median of a non-empty array; the mean of the middle two for an even number of values.
+
+    The array is sorted once, and by ``sort_array``, which sorts plain numbers
+    where ``array_sort`` calls a comparison for each pair.
+    """
+    df = _computed_once(df, "ordered", F.sort_array(values))
+    ordered, n = F.col("ordered"), F.size("ordered")
+    median = (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    return _computed_once(df, name, median).drop("ordered")
 
 
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -46,8 +52,8 @@ def unusual_rows(sales: DataFrame) -> DataFrame:
     rows = sales.where("sales IS NOT NULL").withColumn("x", F.log1p(F.greatest("sales", F.lit(0.0))))
     before = Window.partitionBy("store_nbr", "family").orderBy(F.unix_date("date")).rangeBetween(-BASELINE_DAYS, -1)
     judged = rows.withColumn("baseline", F.collect_list("x").over(before)).where(F.size("baseline") >= LEAST_BASELINE_ROWS)
-    judged = _computed_once(judged, "m", _median(F.col("baseline")))
-    judged = _computed_once(judged, "d", _median(F.transform("baseline", lambda x: F.abs(x - F.col("m"))))).where("d > 0")
+    judged = _with_median(judged, "m", F.col("baseline"))
+    judged = _with_median(judged, "d", F.transform("baseline", lambda x: F.abs(x - F.col("m")))).where("d > 0")
     return judged.withColumn("score", NORMAL_DEVIATION * (F.col("x") - F.col("m")) / F.col("d")).where(
         F.abs("score") > UNUSUAL_SCORE).select(
         "id", "date", "store_nbr", "family", "sales", F.expm1("m").alias("usual_sales"), "score")

@@ -1,4 +1,5 @@
 import os
+from datetime import date, timedelta
 
 from shelfcast.plans import monitoring
 from tests.sqlcheck import assert_same
@@ -18,3 +19,13 @@ def test_no_sales_give_no_growth(spark, sf_small):
     stores = spark.read.parquet(os.path.join(sf_small, "stores.parquet"))
     sales = spark.read.parquet(os.path.join(sf_small, "store_sales.parquet")).where("false")
     assert monitoring.comparable_growth(sales, stores).count() == monitoring.unusual_rows(sales).count() == 0
+
+
+def test_baselines_are_sorted_once_as_plain_numbers(spark, capsys):
+    days = [(i, date(2017, 1, 1) + timedelta(days=i), 1, "BREAD", float(i % 5)) for i in range(20)] + [
+        (20, date(2017, 1, 21), 1, "BREAD", 5000.0)]
+    found = monitoring.unusual_rows(spark.createDataFrame(days, "id long, date date, store_nbr long, family string, sales double"))
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert "array_sort(" not in plan and plan.count("sort_array(") == 2
+    assert [(r.id, round(r.usual_sales, 9)) for r in found.collect()] == [(20, 2.0)]
