@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import all_zero_flags
-from shelfcast.session import broadcast_if_small
+from shelfcast.session import broadcast_if_small, partition_by_rows
 from shelfcast.sources.tables import load_tables
 
 CHECKED_TABLES = ("store_sales", "store_transactions", "stores", "oil_prices", "holiday_events")
@@ -45,7 +45,7 @@ def store_sales_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                 .select("date", F.lit(True).alias("__priced")).distinct())
     tx_keys = (t.store_transactions.select("date", "store_nbr").repartition("date", "store_nbr")
                .distinct().withColumn("__has_tx", F.lit(True)))
-    rows = (t.store_sales.repartition("date", "store_nbr")
+    rows = (partition_by_rows(t.store_sales, "date", "store_nbr")
             .groupBy("date", "store_nbr", "id")
             .agg(F.count(F.lit(1)).alias("__n"), F.first("sales").alias("sales"),
                  F.first("onpromotion", ignorenulls=False).alias("onpromotion"),
