@@ -6,12 +6,12 @@ stream source, which records in its checkpoint which files it has taken, so a
 restart resumes after the last applied file and never applies a file twice.
 
 * Rejected lines are appended to a quarantine table by an exactly-once file sink.
-* Parsed rows go to a state per id, kept in Spark's checkpointed state store: the
-  row delivered last (latest arrival, then larger file name, then larger line
-  number).  A row arriving late with an older arrival time changes nothing.
-* When an id's latest row changes, the state hands out the new row and the one it
-  replaces.  The batch takes the old values off their store-days and adds the new
-  ones, so it reads no table, and a re-sent file adds nothing.
+* Of the parsed rows of an id, the one delivered last counts (latest arrival, then
+  larger file name, then larger line number).  A batch compares its rows with those
+  that earlier batches kept for the same ids, in one join; a row arriving late with
+  an older arrival time changes nothing.
+* Where an id's latest row changes, the batch takes the old values off their
+  store-days and adds the new ones, so a re-sent file adds nothing.
 
 Each batch writes its changes to new folders and then names them in a commit, one
 small file.  Readers follow the commits; what a stopped attempt left does not
@@ -22,26 +22,22 @@ table each, so readers never open more batches than that.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfcast.session import ship_package, write_table
+from shelfcast.session import broadcast_if_small, write_table
 from shelfcast.sources.feed import FEED_FIELDS, classify_feed_lines, latest_per_id
 from shelfcast.sources.schemas import SALES_FEED
 
 ORDER_FIELDS = ("received_at", "file_name", "line_no")
 LATEST_COLUMNS = ("id", "date", "store_nbr", "family", "sales", "onpromotion", "received_at", "file_name")
-VALUES = "date date, store_nbr long, family string, sales double, onpromotion int"
-LATEST_SCHEMA = f"id long, {VALUES}, received_at timestamp_ntz, file_name string, line_no int"
+LATEST_SCHEMA = ("id long, date date, store_nbr long, family string, sales double, onpromotion int, "
+                 "received_at timestamp_ntz, file_name string, line_no int")
 TOTALS_SCHEMA = "date date, store_nbr long, n_rows long, sales double, onpromotion long"
 COMMIT_SCHEMA = "batch_id long, whole boolean, latest string, totals string"
-STATE_SCHEMA = "received_at string, file_name string, line_no int, row string"
 COMPACT_EVERY = 50
 
 
@@ -79,27 +75,16 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir).select(*SALES_FEED.fieldNames())
 
 
-def _keep_latest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get if state.exists else None
-    rows = [row for frame in frames for row in frame[["received_at", "file_name", "line_no", "row"]].itertuples(index=False, name=None)]
-    last = max(rows, key=lambda row: row[:3])
-    if before is None or last[:3] > tuple(before)[:3]:
-        state.update((last[0], last[1], int(last[2]), last[3]))
-        yield pd.DataFrame([(*key, *last, before and before[3])],
-                           columns=["id", "received_at", "file_name", "line_no", "row", "replaced"])
+def latest_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Per id whose latest row changes: that row, and as ``replaced`` the row it had before (NULL if new).
 
-
-def latest_changes(parsed: DataFrame) -> DataFrame:
-    """Per id whose latest row changes: that row, and as ``replaced`` the values it had before (NULL if new)."""
-    ship_package(parsed.sparkSession)
-    # The sales values travel as one text, so that NULLs and integers keep their types in pandas.
-    rows = parsed.select("id", F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("received_at"), "file_name",
-                         "line_no", F.to_json(F.struct(*FEED_FIELDS[1:])).alias("row"))
-    changes = rows.groupBy("id").applyInPandasWithState(
-        _keep_latest, f"id long, {STATE_SCHEMA}, replaced string", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return changes.select("id", F.from_json("row", VALUES).alias("row"), F.col("received_at").cast("timestamp_ntz"),
-                          "file_name", "line_no", F.from_json("replaced", VALUES).alias("replaced")).select(
-        "id", "row.*", "received_at", "file_name", "line_no", "replaced")
+    ``arrived`` holds the latest arriving row of each id, ``known`` earlier rows.
+    """
+    ids = broadcast_if_small(arrived.select("id"))
+    before = latest_per_id(known.join(ids, "id", "left_semi"))
+    before = before.select("id", F.struct(*[F.col(c).alias(c) for c in before.columns if c != "id"]).alias("replaced"))
+    newer = F.struct(*ORDER_FIELDS) > F.struct(*[F.col(f"replaced.{c}").alias(c) for c in ORDER_FIELDS])
+    return arrived.join(before, "id", "left").where(F.col("replaced").isNull() | newer)
 
 
 def _sum_totals(rows: DataFrame) -> DataFrame:
@@ -124,14 +109,16 @@ def total_changes(changes: DataFrame) -> DataFrame:
         "n_rows != 0 OR sales != 0 OR onpromotion != 0")
 
 
-def _folders(spark: SparkSession, paths: FeedStreamPaths) -> list:
-    """The commits that make up the tables: the last summed-up one and the batches after it."""
+def _folders(spark: SparkSession, paths: FeedStreamPaths, before: int | None = None) -> list:
+    """The commits that make up the tables (``before`` a batch): the last summed-up one and the batches after it."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(paths.commits)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
     # A batch applied again after a stop has two equal commits; one of them counts.
     commits = commits.groupBy("batch_id", "whole").agg(F.max(F.struct("latest", "totals")).alias("c"))
     start = commits.where("whole").agg(F.max("batch_id")).first()[0]
@@ -167,9 +154,12 @@ def _commit(spark: SparkSession, paths: FeedStreamPaths, batch_id: int, whole: b
 
 
 def _apply_batch(paths: FeedStreamPaths, compact_every: int):
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        _commit(spark, paths, batch_id, False, changes, total_changes)
+    def apply(parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
+        arrived = write_table(latest_per_id(parsed), "arrived", paths.new_folder("arrived", batch_id))
+        # A batch applied again after a stop does not see what it committed before.
+        known = _read(spark, LATEST_SCHEMA, [c.latest for c in _folders(spark, paths, before=batch_id)])
+        _commit(spark, paths, batch_id, False, latest_changes(arrived, known), total_changes)
         if (batch_id + 1) % compact_every == 0:
             # Totals are summed anew from the latest rows, so rounding errors do not add up.
             _commit(spark, paths, batch_id, True, _latest(spark, paths), totals_of)
@@ -195,7 +185,7 @@ def start_feed_stream(spark: SparkSession, landing_dir: str, root: str, max_file
 
     q_rejects = trig(rejects.writeStream.format("parquet").option("path", paths.rejects)
                      .option("checkpointLocation", paths.rejects_checkpoint)).start()
-    q_latest = trig(latest_changes(parsed).writeStream.outputMode("update")
+    q_latest = trig(parsed.writeStream
                     .option("checkpointLocation", paths.latest_checkpoint)
                     .foreachBatch(_apply_batch(paths, compact_every))).start()
     return [q_rejects, q_latest], paths

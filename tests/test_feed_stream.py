@@ -61,6 +61,16 @@ def test_stopped_batch_is_applied_once(spark, monkeypatch):
     assert totals(spark, paths) == DAYS
 
 
+def test_changes_name_the_row_they_replace(spark):
+    """A batch compares its rows with the known ones of the same ids in one join."""
+    def rows(*values):  # made-up rows of one store-day: id, sales, day of arrival
+        return spark.createDataFrame([(i, dt.date(2017, 8, 1), 5, "BOOKS", sales, 0, dt.datetime(2017, 8, day), "f", 1)
+                                      for i, sales, day in values], feed_stream.LATEST_SCHEMA)
+
+    changes = feed_stream.latest_changes(rows((1, 2.0, 5), (2, 3.0, 5), (3, 4.0, 2)), rows((1, 1.0, 3), (1, 9.0, 4), (3, 8.0, 3), (7, 1.0, 1)))
+    assert {(r.id, r.sales, r.replaced and r.replaced.sales) for r in changes.collect()} == {(1, 2.0, 9.0), (2, 3.0, None)}
+
+
 def test_empty_landing_folder_gives_empty_tables(spark):
     root = new_output_path(spark, "stream_test")
     spark.createDataFrame([], SALES_FEED).write.parquet(f"{root}/landing")
