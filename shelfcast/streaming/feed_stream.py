@@ -39,6 +39,7 @@ LATEST_SCHEMA = ("id long, date date, store_nbr long, family string, sales doubl
 TOTALS_SCHEMA = "date date, store_nbr long, n_rows long, sales double, onpromotion long"
 COMMIT_SCHEMA = "batch_id long, whole boolean, latest string, totals string"
 COMPACT_EVERY = 50
+BATCH_BYTES = 16 * 1024 * 1024
 
 
 @dataclass
@@ -68,10 +69,16 @@ class FeedStreamPaths:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of feed lines, oldest files first."""
+    """The landing folder as a stream of feed lines, oldest files first.
+
+    A batch takes files up to ``BATCH_BYTES``, however many these are, unless their
+    number is given: a batch has a fixed cost, and delivered files can be tiny.
+    """
     reader = spark.readStream.schema(SALES_FEED).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(landing_dir).select(*SALES_FEED.fieldNames())
 
 

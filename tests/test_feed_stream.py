@@ -86,3 +86,11 @@ def test_batch_changes_hold_only_touched_days(spark):
     paths = run_feed_stream(spark, f"{root}/landing", root)
     last = spark.read.parquet(paths.commits).orderBy(F.desc("batch_id")).first()
     assert spark.read.parquet(last.totals).count() == 0
+
+
+def test_batches_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(feed_stream, "BATCH_BYTES", 1)
+    root = new_output_path(spark, "stream_test")
+    land(spark, f"{root}/landing", FILES[:3])
+    paths = run_feed_stream(spark, f"{root}/landing", root)
+    assert spark.read.parquet(paths.commits).count() == 3
